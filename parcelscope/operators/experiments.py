@@ -156,7 +156,7 @@ def ab_split(
     fraction: float = 0.5,
     seed: int = 1,
     keys=("carrier", "zone"),
-    bucket_bits: int = 12,
+    bucket_bits: int = 16,
 ) -> DataFrame:
     """Assign every current delivery to arm 'control' or 'treatment'.
 
@@ -174,17 +174,15 @@ def ab_split(
     counts = rows.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_nb"))
     seg_w = Window.partitionBy(*keys)
     offsets = counts.select(
-        *keys, "_b",
+        *[F.col(k).alias(f"_seg_{k}") for k in keys],
+        F.col("_b").alias("_ob"),
         F.coalesce(
             F.sum("_nb").over(seg_w.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_before"),
         F.rint(F.sum("_nb").over(seg_w) * F.lit(fraction)).cast("long").alias("_k"),
     )
-    cond = [rows[k].eqNullSafe(offsets[k]) for k in keys] + [rows["_b"] == offsets["_b"]]
-    joined = rows.join(offsets, cond, "inner").select(
-        rows["delivery_id"], *[rows[k] for k in keys], rows["is_defect"], rows["_h"], rows["_b"],
-        offsets["_before"], offsets["_k"],
-    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_seg_{k}")) for k in keys] + [F.col("_b") == F.col("_ob")]
+    joined = rows.join(offsets, cond, "inner").select("delivery_id", *keys, "is_defect", "_h", "_b", "_before", "_k")
     position = F.col("_before") + F.row_number().over(
         Window.partitionBy(*keys, "_b").orderBy("_h", "delivery_id")
     )

@@ -41,3 +41,32 @@ def filter_network(
 def filter_segment(df: DataFrame, carrier: str, zone: str, keyed: bool = False) -> DataFrame:
     """Drill down to one carrier and zone segment, matched by key form."""
     return filter_network(df, [carrier], [zone], keyed=keyed)
+
+
+def _selected_sql(column: str, names) -> str:
+    from parcelscope.functions.keys import key_form_sql
+
+    wanted = sorted({k for k in (key_form_py(n) for n in names) if k is not None})
+    if not wanted:
+        return "false"
+    listed = ", ".join("'" + w.replace("'", "''") + "'" for w in wanted)
+    return f"{key_form_sql(column)} IN ({listed})"
+
+
+# Reference SQL (DuckDB, over a view named deliveries) for the selection queries.
+FILTER_NETWORK_SQL = (
+    "SELECT * FROM deliveries WHERE "
+    + _selected_sql("carrier", ["Carrier D", "carrier i ", "CARRIER F"])
+)
+
+
+def _filter_segment_sql() -> str:
+    from parcelscope.operators.current import CURRENT_DELIVERIES_SQL
+
+    return (
+        f"SELECT * FROM ({CURRENT_DELIVERIES_SQL}) AS cur WHERE "
+        f"{_selected_sql('carrier', ['Carrier B'])} AND {_selected_sql('zone', ['Zone 02'])}"
+    )
+
+
+FILTER_SEGMENT_SQL = _filter_segment_sql()
