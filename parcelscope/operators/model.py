@@ -37,8 +37,10 @@ def model_features(current: DataFrame) -> DataFrame:
 def defect_model_pipeline(reg_param: float = 0.001) -> Pipeline:
     """Index, one-hot encode and assemble the features, then a logistic regression."""
     stages = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in CATEGORICAL
+        StringIndexer(
+            inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL],
+            handleInvalid="keep", stringOrderType="alphabetAsc",
+        )
     ]
     stages.append(OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
@@ -52,8 +54,15 @@ def defect_model_pipeline(reg_param: float = 0.001) -> Pipeline:
 def train_defect_model(current: DataFrame, cutoff: dt.date, model_path: str) -> str:
     """Fit the pipeline on rows dated before ``cutoff`` and save it to
     ``model_path``; returns the path."""
+    from pyspark import StorageLevel
+
     train = model_features(current.where(F.col("date").isNotNull() & (F.col("date") < F.lit(cutoff))))
-    defect_model_pipeline().fit(train).write().overwrite().save(model_path)
+    # Fitting passes over the training rows several times; keep them for the fit.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        defect_model_pipeline().fit(train).write().overwrite().save(model_path)
+    finally:
+        train.unpersist()
     return model_path
 
 

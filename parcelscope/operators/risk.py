@@ -108,17 +108,15 @@ def fit_risk_factors(current: DataFrame, max_iter: int = 100, tol: float = 1e-12
     fit_cells = fit_cells.withColumn("log_n", F.log(F.col("n").cast("double")))
 
     kinds = ("carrier", "zone", "band")
-    indexers = [StringIndexer(inputCol=k, outputCol=f"{k}_ix", stringOrderType="alphabetAsc") for k in kinds]
+    indexer = StringIndexer(
+        inputCols=list(kinds), outputCols=[f"{k}_ix" for k in kinds], stringOrderType="alphabetAsc"
+    ).fit(fit_cells)
+    labels = dict(zip(kinds, (list(a) for a in indexer.labelsArray)))
     encoder = OneHotEncoder(
         inputCols=[f"{k}_ix" for k in kinds], outputCols=[f"{k}_vec" for k in kinds], dropLast=True
     )
     assembler = VectorAssembler(inputCols=[f"{k}_vec" for k in kinds], outputCol="features")
-    staged = fit_cells
-    labels = {}
-    for k, ix in zip(kinds, indexers):
-        model = ix.fit(staged)
-        labels[k] = list(model.labels)
-        staged = model.transform(staged)
+    staged = indexer.transform(fit_cells)
     staged = assembler.transform(encoder.fit(staged).transform(staged))
 
     spark = current.sparkSession

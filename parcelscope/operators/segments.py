@@ -77,32 +77,25 @@ def defect_heatmap(seg: DataFrame, zones: list[str] | None = None) -> DataFrame:
     """Carrier x zone grid of defect rates in long form: every pair of the carriers
     and zones present (null keys left out), 0.0 where the pair has no rows.
 
-    The grid is a pivot of the segment table by zone, unpivoted back to rows; pass
-    ``zones`` when known to save the job that lists them.
+    Each carrier's rates are gathered into a map keyed by zone; the zones present
+    come from a window over the per-carrier rows (one row per carrier), and each
+    carrier row is expanded over them.  ``zones`` fixes the grid's zones instead.
     """
     known = seg.where(F.col("carrier").isNotNull() & F.col("zone").isNotNull())
-    if zones is None:
-        zones = [r[0] for r in known.select("zone").distinct().orderBy("zone").collect()]
-    if not zones:
-        return known.sparkSession.createDataFrame(
-            [], "carrier string, zone string, defect_rate double, has_rows boolean"
-        )
-    names = [f"z{i}" for i in range(len(zones))]
-    wide = (
-        known.withColumn("zone_slot", F.col("zone"))
-        .groupBy("carrier")
-        .pivot("zone_slot", zones)
-        .agg(F.first("defect_rate"))
+    per_carrier = known.groupBy("carrier").agg(
+        F.map_from_entries(F.collect_list(F.struct("zone", "defect_rate"))).alias("rates"),
+        F.collect_set("zone").alias("zones"),
     )
-    wide = wide.toDF("carrier", *names)
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(z).alias("zone"), F.col(n).alias("rate")) for z, n in zip(zones, names)])
+    if zones is None:
+        grid_zones = F.array_sort(F.array_distinct(F.flatten(F.collect_list("zones").over(_all_rows()))))
+    else:
+        grid_zones = F.array(*[F.lit(z) for z in zones])
+    cells = per_carrier.select("carrier", "rates", grid_zones.alias("grid")).select(
+        "carrier", "rates", F.explode("grid").alias("zone")
     )
-    return wide.select("carrier", stacked.alias("cell")).select(
-        "carrier",
-        F.col("cell.zone").alias("zone"),
-        F.coalesce(F.col("cell.rate"), F.lit(0.0)).alias("defect_rate"),
-        F.col("cell.rate").isNotNull().alias("has_rows"),
+    rate = F.element_at(F.col("rates"), F.col("zone"))
+    return cells.select(
+        "carrier", "zone", F.coalesce(rate, F.lit(0.0)).alias("defect_rate"), rate.isNotNull().alias("has_rows")
     )
 
 

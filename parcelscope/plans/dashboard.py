@@ -9,6 +9,8 @@ table, shared by several result sets, is stored the same way.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.operators import cost, experiments, filters, network, risk, segments
@@ -29,6 +31,7 @@ def dashboard_refresh(
     zones=None,
     out: str | None = None,
     seg_table_zones: list[str] | None = None,
+    max_parallel_jobs: int = 8,
 ) -> DataFrame:
     """Compute and write every dashboard result set for the selection; returns one
     row per result set with its name, path and row count."""
@@ -67,9 +70,14 @@ def dashboard_refresh(
         "top_reallocations": experiments.top_reallocations(seg),
         "reallocation_summary": experiments.reallocation_summary(seg),
     }
-    written = []
-    for name, df in results.items():
+    def write(item):
+        name, df = item
         path = f"{out}/{name}"
         df.write.mode("overwrite").parquet(path)
-        written.append((name, path, spark.read.parquet(path).count()))
+        return name, path, spark.read.parquet(path).count()
+
+    # The result sets are small, independent jobs: submit them together so the
+    # cluster runs them side by side.
+    with ThreadPoolExecutor(max_workers=max_parallel_jobs) as pool:
+        written = list(pool.map(write, results.items()))
     return spark.createDataFrame(written, "result_set string, path string, rows long")

@@ -155,14 +155,22 @@ def stream_windows(
     def merge(previous, batch):
         return _latest_merge(_WINDOW_COLUMNS)(previous, batch.where(accepted))
 
+    marks = {"table": None, "value": None}
+
+    def watermarks(table, batch, previous):
+        # Computed once per micro-batch and shared by the four results.
+        if marks["table"] is not table:
+            seen = [m for m in (_max_seen(table), _max_seen(batch.select("updated_at"))) if m is not None]
+            before = None if previous is None else _max_seen(previous)
+            marks["table"], marks["value"] = table, (max(seen) if seen else None, before)
+        return marks["value"]
+
     def flagged(results_of, newly_final: bool = False):
         def build(table, batch, previous):
-            seen = [m for m in (_max_seen(table), _max_seen(batch.select("updated_at"))) if m is not None]
-            watermark = max(seen) if seen else None
+            watermark, before = watermarks(table, batch, previous)
             out_rows = results_of(table).withColumn("final", _window_final(watermark, lateness_days))
             if not newly_final:
                 return out_rows
-            before = None if previous is None else _max_seen(previous)
             return out_rows.where(F.col("final") & ~_window_final(before, lateness_days)).drop("final")
         return build
 
