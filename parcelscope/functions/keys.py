@@ -74,7 +74,7 @@ def key_form_py(value):
 
 
 # Full-width ASCII forms (U+FF01..U+FF5E), the ideographic and the no-break space,
-# with the ASCII characters NFKC maps them to, for the DuckDB reference queries,
+# with the ASCII characters NFKC maps them to, for the DuckDB expected-result queries,
 # which have no NFKC function.
 _FULL_WIDTH = "".join(chr(cp) for cp in range(0xFF01, 0xFF5F)) + chr(0x3000) + chr(0xA0)
 _ASCII = "".join(chr(cp) for cp in range(0x21, 0x7F)) + "  "

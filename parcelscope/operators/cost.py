@@ -89,7 +89,7 @@ def weekly_cost_trend(current: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over a view named deliveries) for the cost queries.
+# Expected-result SQL (DuckDB, over a view named deliveries) for the cost queries.
 _SEGMENT_COSTS_SQL = f"""
 WITH cur AS ({KEYED_CURRENT_SQL}), seg AS (
   SELECT carrier, zone, coalesce({sql_exact_sum('redeliver_cost')}, 0.0) AS redeliver_cost

@@ -55,7 +55,7 @@ def current_deliveries(
 
 
 # Current deliveries in DuckDB SQL over a view named ``deliveries``, text keys in key
-# form: the shared start of the reference queries.
+# form: the shared start of the expected-result queries.
 CURRENT_DELIVERIES_SQL = (
     "SELECT * FROM deliveries "
     "QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY updated_at DESC) = 1"

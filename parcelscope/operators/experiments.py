@@ -203,7 +203,7 @@ def ab_readout(split: DataFrame, retained: float = 0.60, keys=("carrier", "zone"
     )
 
 
-# Reference SQL (DuckDB, over a view named deliveries) for the experiment queries.
+# Expected-result SQL (DuckDB, over a view named deliveries) for the experiment queries.
 REALLOCATION_IMPACT_SQL = f"""
 WITH cur AS ({KEYED_CURRENT_SQL}), s AS (
   SELECT carrier, zone, CAST(count(*) AS BIGINT) AS deliveries, avg(is_defect) * 100 AS pre,

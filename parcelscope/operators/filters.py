@@ -53,7 +53,7 @@ def _selected_sql(column: str, names) -> str:
     return f"{key_form_sql(column)} IN ({listed})"
 
 
-# Reference SQL (DuckDB, over a view named deliveries) for the selection queries.
+# Expected-result SQL (DuckDB, over a view named deliveries) for the selection queries.
 FILTER_NETWORK_SQL = (
     "SELECT * FROM deliveries WHERE "
     + _selected_sql("carrier", ["Carrier D", "carrier i ", "CARRIER F"])

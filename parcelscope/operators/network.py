@@ -272,7 +272,7 @@ def executive_brief_facts(current: DataFrame, k: int = 23, top_cost: int = 4, fa
     )
 
 
-# Reference SQL (DuckDB, over a view named deliveries) for the network queries.
+# Expected-result SQL (DuckDB, over a view named deliveries) for the network queries.
 NETWORK_KPIS_SQL = f"""
 WITH cur AS ({KEYED_CURRENT_SQL})
 SELECT CAST(count(*) AS BIGINT) AS total_deliveries,

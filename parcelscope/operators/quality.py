@@ -254,7 +254,7 @@ def with_calendar(df: DataFrame, date_col: str = "date") -> DataFrame:
     }).withColumn("week_ok", F.col("week") == F.col("iso_week"))
 
 
-# Reference SQL (DuckDB, over views deliveries and raw_outcomes) for the quality queries.
+# Expected-result SQL (DuckDB, over views deliveries and raw_outcomes) for the quality queries.
 def _kf(c: str) -> str:
     return key_form_sql(c)
 

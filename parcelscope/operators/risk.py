@@ -158,7 +158,7 @@ def fit_risk_factors(current: DataFrame, max_iter: int = 100, tol: float = 1e-12
     return with_means.select("kind", "key", F.coalesce(factor, F.lit(0.0)).alias("factor"), "deliveries", "defects")
 
 
-# Reference SQL (DuckDB, over views deliveries, carrier_rates, zone_multipliers).
+# Expected-result SQL (DuckDB, over views deliveries, carrier_rates, zone_multipliers).
 _SCORED_SQL = f"""
 WITH cur AS ({KEYED_CURRENT_SQL}),
 cr AS (SELECT {key_form_sql('carrier')} AS carrier, max(base_rate) AS base_rate FROM carrier_rates GROUP BY 1),

@@ -155,7 +155,7 @@ def export_segments_csv(seg: DataFrame, path: str) -> DataFrame:
     return seg.sparkSession.read.schema(EXPORT_SCHEMA).option("header", True).csv(path)
 
 
-# Reference SQL (DuckDB, over a view named deliveries) for the segment queries.
+# Expected-result SQL (DuckDB, over a view named deliveries) for the segment queries.
 SEGMENT_STATS_SQL = f"""
 WITH cur AS ({KEYED_CURRENT_SQL})
 SELECT carrier, zone, CAST(count(*) AS BIGINT) AS deliveries,

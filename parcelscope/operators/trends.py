@@ -151,7 +151,7 @@ def forecast_weekly_defects(current: DataFrame, weeks: int = 8, alpha: float = 0
     )
 
 
-# Reference SQL (DuckDB, over a view named deliveries) for the trend queries.
+# Expected-result SQL (DuckDB, over a view named deliveries) for the trend queries.
 SEGMENT_HOUR_STATS_SQL = f"""
 WITH cur AS ({KEYED_CURRENT_SQL})
 SELECT carrier, zone, hour, CAST(count(*) AS BIGINT) AS deliveries, CAST(sum(is_defect) AS BIGINT) AS defects,

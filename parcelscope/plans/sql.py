@@ -72,7 +72,7 @@ def query_deliveries_sql_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return query_deliveries(cur, MIDDAY_DEFECTS_SQL, {"first_hour": 11, "last_hour": 14})
 
 
-# Reference SQL (DuckDB, over a view named deliveries).
+# Expected-result SQL (DuckDB, over a view named deliveries).
 HIGH_DEFECT_SCREEN_SQL = f"""
 WITH cur AS ({KEYED_CURRENT_SQL}),
 g AS (SELECT carrier, zone, CAST(count(*) AS BIGINT) AS deliveries, CAST(sum(is_defect) AS BIGINT) AS defects,

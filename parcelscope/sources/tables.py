@@ -86,7 +86,7 @@ def read_zone_multipliers(spark: SparkSession, path: str, format: str = "parquet
     return read_table(spark, path, ZONE_MULTIPLIER_SCHEMA, format)
 
 
-# Reference SQL (DuckDB, over a view named deliveries): the fact table as stored.
+# Expected-result SQL (DuckDB, over a view named deliveries): the fact table as stored.
 READ_DELIVERIES_SQL = (
     "SELECT delivery_id, date, week, hour, zone, carrier, delivery_type, is_defect, defect_type, on_time, "
     "base_cost, redeliver_cost, total_cost FROM deliveries"

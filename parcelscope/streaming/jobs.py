@@ -236,8 +236,8 @@ def stream_arrivals_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_arrivals(spark, tables_dir, run_folder(spark, "stream_arrivals_by_hour"), "deliveries.parquet")
 
 
-# Reference SQL (DuckDB, over a view named deliveries) for the streaming results.
-def _reference_sql():
+# Expected-result SQL (DuckDB, over a view named deliveries) for the streaming results.
+def _expected_sql():
     from parcelscope.functions.keys import key_form_sql
     from parcelscope.functions.numeric import sql_exact_sum
 
@@ -272,4 +272,4 @@ FROM v GROUP BY 1, 2
     return windows, alerts, arrivals
 
 
-STREAM_DAILY_SEGMENT_WINDOWS_SQL, STREAM_SEGMENT_ALERTS_SQL, STREAM_ARRIVALS_BY_HOUR_SQL = _reference_sql()
+STREAM_DAILY_SEGMENT_WINDOWS_SQL, STREAM_SEGMENT_ALERTS_SQL, STREAM_ARRIVALS_BY_HOUR_SQL = _expected_sql()

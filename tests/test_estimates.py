@@ -1,4 +1,4 @@
-"""Queries without a reference query, checked against brute force or held-out data."""
+"""Queries without expected-result SQL, checked against brute force or held-out data."""
 
 import math
 import os
