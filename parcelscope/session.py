@@ -18,6 +18,18 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for inputs of many terabytes on a large cluster: larger scan
+# splits, shuffle partitions of about 128 MB after adaptive coalescing, and enough
+# initial shuffle partitions that no reducer of the deduplicating aggregation
+# holds more than that.
+LARGE_INPUT_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+}
+
+
 def build_session(app_name: str = "parcelscope", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create or get a session with the recommended settings plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)

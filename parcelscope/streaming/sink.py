@@ -86,6 +86,19 @@ def read_feed(
     return reader.parquet(source_dir)
 
 
+def start(
+    stream: DataFrame, sink: SnapshotSink, processing_time: str = "5 minutes", checkpoint: str | None = None
+):
+    """Run the stream continuously, one micro-batch every ``processing_time``;
+    returns the running query."""
+    return (
+        stream.writeStream.foreachBatch(sink)
+        .option("checkpointLocation", checkpoint or f"{sink.root}/_checkpoint")
+        .trigger(processingTime=processing_time)
+        .start()
+    )
+
+
 def run_available(stream: DataFrame, sink: SnapshotSink, checkpoint: str | None = None) -> None:
     """Process everything the feed holds now in micro-batches, then stop."""
     query = (
