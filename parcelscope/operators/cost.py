@@ -89,6 +89,21 @@ def weekly_cost_trend(current: DataFrame) -> DataFrame:
     )
 
 
+def segment_cost_pareto(current: DataFrame) -> DataFrame:
+    """Segments ranked by redelivery cost, costliest first, with the running total
+    and running share of all redelivery cost: how few segments hold most of the
+    avoidable money.  Ties rank by carrier, then zone, nulls last."""
+    seg = _segment_costs(current).select("carrier", "zone", "redeliver_cost")
+    order = Window.orderBy(*_segment_cost_order())
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("redeliver_cost").over(Window.partitionBy())
+    return seg.select(
+        F.row_number().over(order).cast("int").alias("cost_rank"),
+        "carrier", "zone", "redeliver_cost",
+        F.sum("redeliver_cost").over(running).alias("cumulative_cost"),
+    ).withColumn("cumulative_share_pct", safe_div("cumulative_cost", total) * F.lit(100.0))
+
+
 # Expected-result SQL (DuckDB, over a view named deliveries) for the cost queries.
 _SEGMENT_COSTS_SQL = f"""
 WITH cur AS ({KEYED_CURRENT_SQL}), seg AS (
@@ -132,3 +147,11 @@ SELECT CAST(isoyear(date) AS INTEGER) AS iso_year, CAST(weekofyear(date) AS INTE
        {sql_exact_sum('total_cost')} / nullif(count(total_cost), 0) AS avg_cost
 FROM cur GROUP BY 1, 2
 """
+
+SEGMENT_COST_PARETO_SQL = _SEGMENT_COSTS_SQL + """
+SELECT CAST(rk AS INTEGER) AS cost_rank, carrier, zone, redeliver_cost,
+       sum(redeliver_cost) OVER (ORDER BY rk ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_cost,
+       sum(redeliver_cost) OVER (ORDER BY rk ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         / nullif(sum(redeliver_cost) OVER (), 0) * 100 AS cumulative_share_pct
+FROM ranked ORDER BY rk
+"""

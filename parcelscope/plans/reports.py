@@ -156,6 +156,11 @@ def redelivery_cost_by_carrier(spark: SparkSession, tables_dir: str) -> DataFram
     return cost.redelivery_cost_by_carrier(current(spark, tables_dir, ["carrier", "zone", "redeliver_cost"]))
 
 
+def segment_cost_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segments by redelivery cost with running totals and shares."""
+    return cost.segment_cost_pareto(current(spark, tables_dir, ["carrier", "zone", "redeliver_cost"]))
+
+
 def cost_per_defect_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid redeliveries and their mean and largest cost per segment."""
     return cost.cost_per_defect_by_segment(current(spark, tables_dir, SEGMENT_COLUMNS))
