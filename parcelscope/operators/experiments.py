@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelscope.functions.numeric import exact_mean, pct, rint_round, safe_div, sql_exact_sum, sql_rint
+from parcelscope.functions.numeric import exact_mean, pct, rint_round, sql_exact_sum, sql_rint
 from parcelscope.operators.current import KEYED_CURRENT_SQL
 from parcelscope.operators.filters import filter_segment
 from parcelscope.operators.segments import SEGMENT_STATS_SQL, key_order
