@@ -18,10 +18,13 @@ from parcelscope.operators.current import latest_versions, with_key_forms
 from parcelscope.operators.network import network_kpis
 from parcelscope.schema import REPORT_COLUMNS, REPORT_SCHEMA
 from parcelscope.session import run_folder
+from parcelscope.plans.snapshots import read_snapshot
 from parcelscope.streaming.sink import SnapshotSink, read_feed, run_available
 
 ALLOWED_LATENESS_DAYS = 2
 
+_WATERMARK_SCHEMA = T.StructType([T.StructField("watermark", T.TimestampType())])
+
 
 def _latest_merge(columns):
     def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def stream_kpis(
     after every micro-batch to ``out/kpis``; returns the latest."""
     sink = SnapshotSink(
         out, _latest_merge(_KPI_COLUMNS), _schema(_KPI_COLUMNS),
-        results={"kpis": lambda table, batch, previous: network_kpis(table)},
+        results={"kpis": lambda table, batch, previous, batch_id: network_kpis(table)},
     )
     _run(spark, source_dir, out, sink, file_glob, max_files_per_trigger)
     return sink.result(spark, "kpis")
@@ -148,26 +151,36 @@ def stream_windows(
     micro-batch ``out/windows`` and ``out/alerts`` hold all daily results with a
     ``final`` flag, and ``out/final_windows`` and ``out/final_alerts`` hold the
     days whose allowance passed in that batch: an alert is emitted once its day
-    is final.  The watermark is the latest ``updated_at`` among the counted
-    reports and the current batch."""
+    is final.  The watermark is the latest ``updated_at`` received so far, late
+    reports included; ``out/watermark`` keeps it per micro-batch."""
     accepted = is_accepted(lateness_days)
 
     def merge(previous, batch):
         return _latest_merge(_WINDOW_COLUMNS)(previous, batch.where(accepted))
 
-    marks = {"table": None, "value": None}
-
-    def watermarks(table, batch, previous):
-        # Computed once per micro-batch and shared by the four results.
-        if marks["table"] is not table:
-            seen = [m for m in (_max_seen(table), _max_seen(batch.select("updated_at"))) if m is not None]
-            before = None if previous is None else _max_seen(previous)
-            marks["table"], marks["value"] = table, (max(seen) if seen else None, before)
-        return marks["value"]
+    marks = {}
+
+    def watermarks(batch, batch_id):
+        # The latest updated_at received up to and including this micro-batch,
+        # late reports included, kept as a one-row snapshot per batch so the next
+        # batch knows which days were already final.
+        if batch_id not in marks:
+            marks.clear()
+            before = None
+            if batch_id > 0:
+                row = read_snapshot(batch.sparkSession, f"{out}/watermark", batch_id - 1, _WATERMARK_SCHEMA).first()
+                before = None if row is None else row.watermark
+            seen = [m for m in (before, _max_seen(batch.select("updated_at"))) if m is not None]
+            marks[batch_id] = (max(seen) if seen else None, before)
+        return marks[batch_id]
+
+    def watermark_row(table, batch, previous, batch_id):
+        now, _ = watermarks(batch, batch_id)
+        return batch.sparkSession.createDataFrame([(now,)], _WATERMARK_SCHEMA)
 
     def flagged(results_of, newly_final: bool = False):
-        def build(table, batch, previous):
-            watermark, before = watermarks(table, batch, previous)
+        def build(table, batch, previous, batch_id):
+            watermark, before = watermarks(batch, batch_id)
             out_rows = results_of(table).withColumn("final", _window_final(watermark, lateness_days))
             if not newly_final:
                 return out_rows
@@ -177,6 +190,7 @@ def stream_windows(
     sink = SnapshotSink(
         out, merge, _schema(_WINDOW_COLUMNS),
         results={
+            "watermark": watermark_row,
             "windows": flagged(daily_segment_windows),
             "alerts": flagged(lambda t: segment_alerts(t, factor, min_deliveries)),
             "final_windows": flagged(daily_segment_windows, newly_final=True),
@@ -226,7 +240,7 @@ def stream_arrivals(
     carrier after every micro-batch in ``out/arrivals``."""
     sink = SnapshotSink(
         out, _distinct_reports, _schema(_ARRIVAL_COLUMNS),
-        results={"arrivals": lambda table, batch, previous: arrivals_by_hour(table)},
+        results={"arrivals": lambda table, batch, previous, batch_id: arrivals_by_hour(table)},
     )
     _run(spark, source_dir, out, sink, file_glob, max_files_per_trigger)
     return sink.result(spark, "arrivals")

@@ -18,8 +18,9 @@ class SnapshotSink:
     """Merge each micro-batch into the table ``<root>/table`` and write results.
 
     ``merge(previous, batch)`` returns the new table (``previous`` is None before
-    the first batch).  ``results`` map a name to a function of (table, batch
-    info) giving a DataFrame written as ``<root>/<name>`` snapshot; ``side``
+    the first batch).  ``results`` map a name to a function of (table, batch,
+    previous table, batch id) giving a DataFrame written as a ``<root>/<name>``
+    snapshot, in the order given; ``side``
     outputs map a name to a function of the raw micro-batch whose rows are written
     to ``<root>/<name>/batch=<id>``.  Batch ids are consecutive, so the previous
     table of batch n is snapshot n - 1.
@@ -30,7 +31,7 @@ class SnapshotSink:
         root: str,
         merge: Merge,
         table_schema: T.StructType,
-        results: dict[str, Callable[[DataFrame, DataFrame, DataFrame | None], DataFrame]] | None = None,
+        results: dict[str, Callable[[DataFrame, DataFrame, DataFrame | None, int], DataFrame]] | None = None,
         side: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
     ):
         self.root = root.rstrip("/")
@@ -51,7 +52,7 @@ class SnapshotSink:
         write_snapshot(self.merge(previous, batch), self.table_root, batch_id, point=False)
         table = read_snapshot(spark, self.table_root, batch_id, self.table_schema)
         for name, fn in self.results.items():
-            write_snapshot(fn(table, batch, previous), f"{self.root}/{name}", batch_id, point=False)
+            write_snapshot(fn(table, batch, previous, batch_id), f"{self.root}/{name}", batch_id, point=False)
         for name in self.results:
             set_latest(spark, f"{self.root}/{name}", batch_id)
         set_latest(spark, self.table_root, batch_id)

@@ -72,3 +72,25 @@ def test_arrivals_count_copies_once(spark, scratch_dir):
     assert got[(dt.datetime(2025, 11, 3, 9), "carrier b")] == (1, 0, 1)
     assert got[(dt.datetime(2025, 11, 3, 9), "carrier a")] == (1, 0, 1)
     assert sum(v[0] for v in got.values()) == 6
+
+
+def test_alerts_and_windows_become_final_once(spark, scratch_dir):
+    import datetime as dt
+
+    feed, out = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "sink")
+    # Made-up feed: a busy day with one bad carrier, then a late report that moves
+    # the watermark past the day's allowance, then a normal report.
+    day = dt.date(2025, 11, 3)
+    busy = [(i, day, 45, 12, "Zone 01", "Carrier A" if i < 20 else "Carrier B", "Food", int(i >= 20), None,
+             1, 5.0, 0.0, 5.0, dt.datetime(2025, 11, 3, 12, 0, i)) for i in range(40)]
+    late = [(100, dt.date(2025, 10, 1), 40, 9, "Zone 01", "Carrier A", "Food", 0, None, 1, 5.0, 0.0, 5.0,
+             dt.datetime(2025, 11, 9, 0, 0, 0))]
+    after = [(101, dt.date(2025, 11, 5), 45, 9, "Zone 01", "Carrier A", "Food", 0, None, 1, 5.0, 0.0, 5.0,
+              dt.datetime(2025, 11, 5, 10, 0, 0))]
+    for i, rows in enumerate([busy, late, after]):
+        spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.parquet(os.path.join(feed, f"part-{i}"))
+    jobs.stream_windows(spark, feed + "/*", out, max_files_per_trigger=1)
+    emitted = spark.read.parquet(os.path.join(out, "final_alerts")).collect()
+    assert [(r.date, r.carrier) for r in emitted] == [(day, "carrier b")]
+    finals = spark.read.parquet(os.path.join(out, "final_windows")).where("date = DATE'2025-11-03'").count()
+    assert finals == 2
