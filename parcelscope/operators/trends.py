@@ -56,6 +56,22 @@ def segment_hour_clusters(current: DataFrame, factor: float = 2.0, min_deliverie
     )
 
 
+def carrier_zone_band_rates(current: DataFrame) -> DataFrame:
+    """Defect rate per carrier, zone and hour band ('midday', 'evening', 'other',
+    'invalid'), with the cell's ratio to the pooled network rate: the three-way
+    view of where defects cluster, at a grain coarse enough to read."""
+    from parcelscope.operators.network import hour_band
+
+    cells = current.groupBy("carrier", "zone", hour_band("hour").alias("band")).agg(
+        F.count(F.lit(1)).alias("deliveries"), F.sum("is_defect").cast("long").alias("defects")
+    )
+    everything = Window.partitionBy()
+    pooled = pct(F.sum("defects").over(everything), F.sum("deliveries").over(everything))
+    return cells.withColumn("defect_rate", pct("defects", "deliveries")).withColumn(
+        "ratio_to_pooled", safe_div("defect_rate", pooled)
+    )
+
+
 def weekly_segment_trend(current: DataFrame) -> DataFrame:
     """Per ISO week and segment: deliveries, defects, defect rate and redelivery
     cost; a null date gives null year and week."""
@@ -198,3 +214,14 @@ z AS (SELECT *, (d / n - p) / sqrt(p * (1 - p) / n) AS z FROM s WHERE p > 0 AND
 SELECT carrier, zone, iso_year, week, n, d, d / n * 100 AS week_rate, p * 100 AS segment_rate, z
 FROM z WHERE n >= 30 AND z >= 3
 """
+
+CARRIER_ZONE_BAND_RATES_SQL = f"""
+WITH cur AS ({KEYED_CURRENT_SQL}), c AS (
+  SELECT carrier, zone, CASE WHEN hour BETWEEN 11 AND 14 THEN 'midday' WHEN hour BETWEEN 19 AND 23 THEN 'evening'
+         WHEN hour BETWEEN 0 AND 23 THEN 'other' ELSE 'invalid' END AS band,
+         CAST(count(*) AS BIGINT) AS deliveries, CAST(sum(is_defect) AS BIGINT) AS defects
+  FROM cur GROUP BY 1, 2, 3)
+SELECT carrier, zone, band, deliveries, defects, defects / deliveries * 100 AS defect_rate,
+       (defects / deliveries * 100) / nullif(sum(defects) OVER () / sum(deliveries) OVER () * 100, 0) AS ratio_to_pooled
+FROM c
+"""

@@ -182,6 +182,11 @@ def segment_hour_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.segment_hour_clusters(current(spark, tables_dir, ["carrier", "zone", "hour", "is_defect"]))
 
 
+def carrier_zone_band_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Defect rate per carrier, zone and hour band."""
+    return trends.carrier_zone_band_rates(current(spark, tables_dir, ["carrier", "zone", "hour", "is_defect"]))
+
+
 def weekly_segment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly figures per segment."""
     return trends.weekly_segment_trend(current(spark, tables_dir, ["date", *SEGMENT_COLUMNS]))
