@@ -157,6 +157,7 @@ def ab_split(
     seed: int = 1,
     keys=("carrier", "zone"),
     bucket_bits: int = 16,
+    carry=(),
 ) -> DataFrame:
     """Assign every current delivery to arm 'control' or 'treatment'.
 
@@ -164,12 +165,14 @@ def ab_split(
     control: those ranked first by a 64-bit hash of (seed, delivery_id), then by
     delivery_id.  A row's arm depends only on the seed, its id and its segment's
     rows, never on partitioning.  The hash's top ``bucket_bits`` bits split each
-    segment into ordered buckets so no task ranks more than one bucket.
+    segment into ordered buckets so no task ranks more than one bucket.  Columns
+    named in ``carry`` are passed through.
     """
     keys = list(keys)
     h = F.xxhash64(F.lit(seed), F.col("delivery_id"))
+    carry = [c for c in carry if c not in ("delivery_id", "is_defect", *keys)]
     rows = current.select(
-        "delivery_id", *keys, "is_defect", h.alias("_h"), F.shiftright(h, 64 - bucket_bits).alias("_b")
+        "delivery_id", *keys, "is_defect", *carry, h.alias("_h"), F.shiftright(h, 64 - bucket_bits).alias("_b")
     )
     counts = rows.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_nb"))
     seg_w = Window.partitionBy(*keys)
@@ -182,13 +185,16 @@ def ab_split(
         F.rint(F.sum("_nb").over(seg_w) * F.lit(fraction)).cast("long").alias("_k"),
     )
     cond = [F.col(k).eqNullSafe(F.col(f"_seg_{k}")) for k in keys] + [F.col("_b") == F.col("_ob")]
-    joined = rows.join(offsets, cond, "inner").select("delivery_id", *keys, "is_defect", "_h", "_b", "_before", "_k")
+    joined = rows.join(offsets, cond, "inner").select(
+        "delivery_id", *keys, "is_defect", *carry, "_h", "_b", "_before", "_k"
+    )
     position = F.col("_before") + F.row_number().over(
         Window.partitionBy(*keys, "_b").orderBy("_h", "delivery_id")
     )
     return joined.select(
         "delivery_id", *keys, "is_defect",
         F.when(position <= F.col("_k"), F.lit("control")).otherwise(F.lit("treatment")).alias("arm"),
+        *carry,
     )
 
 
@@ -203,6 +209,21 @@ def ab_readout(split: DataFrame, retained: float = 0.60, keys=("carrier", "zone"
     )
 
 
+def ab_readout_by_week(split: DataFrame, retained: float = 0.60, keys=("carrier", "zone")) -> DataFrame:
+    """Per segment, arm and ISO week of the delivery date: size, defects and defect
+    percentage (treatment modelled at ``retained`` of its observed rate), to watch
+    an experiment week by week.  ``split`` must carry ``date``."""
+    from parcelscope.functions.calendar import iso_week, iso_year
+
+    keys = list(keys)
+    observed = F.avg("is_defect") * F.lit(100.0)
+    return split.groupBy(*keys, "arm", iso_year("date").alias("iso_year"), iso_week("date").alias("week")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("is_defect").cast("long").alias("defects"),
+        F.when(F.col("arm") == "treatment", observed * F.lit(retained)).otherwise(observed).alias("defect_pct"),
+    )
+
+
 # Expected-result SQL (DuckDB, over a view named deliveries) for the experiment queries.
 REALLOCATION_IMPACT_SQL = f"""
 WITH cur AS ({KEYED_CURRENT_SQL}), s AS (

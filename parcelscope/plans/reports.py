@@ -261,6 +261,12 @@ def ab_readout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experiments.ab_readout(experiments.ab_split(current(spark, tables_dir, ["carrier", "zone", "is_defect"])))
 
 
+def ab_readout_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and defect percentage per segment, arm and ISO week."""
+    cur = current(spark, tables_dir, ["carrier", "zone", "is_defect", "date"])
+    return experiments.ab_readout_by_week(experiments.ab_split(cur, carry=["date"]))
+
+
 # Risk
 def score_defect_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each delivery's defect probability from the published lookups."""

@@ -121,3 +121,14 @@ def test_ab_split_exact_and_repeatable(spark, sf001):
     assert len(merged) == len(pdf) and (merged.arm_x == merged.arm_y).all()
     readout = reports.ab_readout(spark, sf001).toPandas()
     assert readout.n.sum() == len(pdf)
+
+
+def test_weekly_readout_adds_up_to_the_readout(spark, sf001):
+    weekly = reports.ab_readout_by_week(spark, sf001).toPandas()
+    overall = reports.ab_readout(spark, sf001).toPandas()
+    keys = ["carrier", "zone", "arm"]
+    sums = weekly.groupby(keys, dropna=False).agg(n=("n", "sum"), defects=("defects", "sum")).reset_index()
+    merged = sums.merge(overall, on=keys, how="outer", suffixes=("_w", ""))
+    assert len(merged) == len(overall) and (merged.n_w == merged.n).all()
+    scale = np.where(merged.arm == "treatment", 0.6, 1.0)
+    assert np.allclose(merged.defects / merged.n * 100 * scale, merged.defect_pct)
