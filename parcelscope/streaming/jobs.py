@@ -24,6 +24,26 @@ from parcelscope.streaming.sink import SnapshotSink, read_feed, run_available
 ALLOWED_LATENESS_DAYS = 2
 
 _WATERMARK_SCHEMA = T.StructType([T.StructField("watermark", T.TimestampType())])
+_WINDOWS_SCHEMA = T.StructType([
+    T.StructField("date", T.DateType()),
+    T.StructField("carrier", T.StringType()),
+    T.StructField("zone", T.StringType()),
+    T.StructField("deliveries", T.LongType()),
+    T.StructField("defects", T.LongType()),
+    T.StructField("defect_rate", T.DoubleType()),
+    T.StructField("redeliver_cost", T.DoubleType()),
+    T.StructField("final", T.BooleanType()),
+])
+_ALERTS_SCHEMA = T.StructType([
+    T.StructField("date", T.DateType()),
+    T.StructField("carrier", T.StringType()),
+    T.StructField("zone", T.StringType()),
+    T.StructField("deliveries", T.LongType()),
+    T.StructField("defects", T.LongType()),
+    T.StructField("defect_rate", T.DoubleType()),
+    T.StructField("pooled", T.DoubleType()),
+    T.StructField("final", T.BooleanType()),
+])
 
 
 def _latest_merge(columns):
@@ -118,14 +138,15 @@ def daily_segment_windows(table: DataFrame) -> DataFrame:
 def segment_alerts(table: DataFrame, factor: float = 2.0, min_deliveries: int = 10) -> DataFrame:
     """Segments whose daily defect rate is at least ``factor`` times that day's
     pooled rate, with at least ``min_deliveries`` counted reports."""
-    keyed = with_key_forms(table, ["carrier", "zone"]).where(F.col("carrier").isNotNull() & F.col("zone").isNotNull())
-    daily = keyed.groupBy("date", "carrier", "zone").agg(
-        F.count(F.lit(1)).alias("deliveries"), F.sum("is_defect").cast("long").alias("defects")
-    )
+    return alerts_from_windows(daily_segment_windows(table), factor, min_deliveries)
+
+
+def alerts_from_windows(windows: DataFrame, factor: float = 2.0, min_deliveries: int = 10) -> DataFrame:
+    """The alerts of ``daily_segment_windows`` rows: segments with known carrier
+    and zone, the day's pooled rate taken over those segments."""
+    known = windows.where(F.col("carrier").isNotNull() & F.col("zone").isNotNull())
     day = Window.partitionBy("date")
-    rated = daily.withColumn("defect_rate", pct("defects", "deliveries")).withColumn(
-        "pooled", pct(F.sum("defects").over(day), F.sum("deliveries").over(day))
-    )
+    rated = known.withColumn("pooled", pct(F.sum("defects").over(day), F.sum("deliveries").over(day)))
     return rated.where(
         (F.col("deliveries") >= min_deliveries) & (F.col("defect_rate") >= F.lit(factor) * F.col("pooled"))
     ).select("date", "carrier", "zone", "deliveries", "defects", "defect_rate", "pooled")
@@ -178,23 +199,34 @@ def stream_windows(
         now, _ = watermarks(batch, batch_id)
         return batch.sparkSession.createDataFrame([(now,)], _WATERMARK_SCHEMA)
 
-    def flagged(results_of, newly_final: bool = False):
+    def windows_now(batch_id):
+        # Written first in each micro-batch; the alert and final views read it.
+        return read_snapshot(spark, f"{out}/windows", batch_id, _WINDOWS_SCHEMA)
+
+    def all_windows(table, batch, previous, batch_id):
+        watermark, _ = watermarks(batch, batch_id)
+        return daily_segment_windows(table).withColumn("final", _window_final(watermark, lateness_days))
+
+    def alerts(table, batch, previous, batch_id):
+        watermark, _ = watermarks(batch, batch_id)
+        rows = alerts_from_windows(windows_now(batch_id).drop("final"), factor, min_deliveries)
+        return rows.withColumn("final", _window_final(watermark, lateness_days))
+
+    def newly_final(name):
         def build(table, batch, previous, batch_id):
-            watermark, before = watermarks(batch, batch_id)
-            out_rows = results_of(table).withColumn("final", _window_final(watermark, lateness_days))
-            if not newly_final:
-                return out_rows
-            return out_rows.where(F.col("final") & ~_window_final(before, lateness_days)).drop("final")
+            _, before = watermarks(batch, batch_id)
+            rows = read_snapshot(spark, f"{out}/{name}", batch_id, _ALERTS_SCHEMA if name == "alerts" else _WINDOWS_SCHEMA)
+            return rows.where(F.col("final") & ~_window_final(before, lateness_days)).drop("final")
         return build
 
     sink = SnapshotSink(
         out, merge, _schema(_WINDOW_COLUMNS),
         results={
             "watermark": watermark_row,
-            "windows": flagged(daily_segment_windows),
-            "alerts": flagged(lambda t: segment_alerts(t, factor, min_deliveries)),
-            "final_windows": flagged(daily_segment_windows, newly_final=True),
-            "final_alerts": flagged(lambda t: segment_alerts(t, factor, min_deliveries), newly_final=True),
+            "windows": all_windows,
+            "alerts": alerts,
+            "final_windows": newly_final("windows"),
+            "final_alerts": newly_final("alerts"),
         },
         side={"late": lambda batch: batch.where(~accepted)},
     )

@@ -53,8 +53,7 @@ class SnapshotSink:
         table = read_snapshot(spark, self.table_root, batch_id, self.table_schema)
         for name, fn in self.results.items():
             write_snapshot(fn(table, batch, previous, batch_id), f"{self.root}/{name}", batch_id, point=False)
-        for name in self.results:
-            set_latest(spark, f"{self.root}/{name}", batch_id)
+        # One pointer marks the batch done: the table and every result share it.
         set_latest(spark, self.table_root, batch_id)
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -63,7 +62,7 @@ class SnapshotSink:
     def result(self, spark: SparkSession, name: str) -> DataFrame:
         from parcelscope.plans.snapshots import latest_version
 
-        version = latest_version(spark, f"{self.root}/{name}")
+        version = latest_version(spark, self.table_root)
         if version is None:
             raise ValueError(f"no micro-batch has produced {name} yet")
         return spark.read.parquet(snapshot_path(f"{self.root}/{name}", version))
