@@ -106,6 +106,30 @@ def weekly_trend(current: DataFrame) -> DataFrame:
     )
 
 
+def otd_by_carrier_week(current: DataFrame) -> DataFrame:
+    """On-time percentage per carrier and ISO (year, week) of the delivery date,
+    unrounded: tells steady lateness from episodes.  A null date is a week of its
+    own."""
+    return current.groupBy("carrier", iso_year("date").alias("iso_year"), iso_week("date").alias("week")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.sum("on_time").cast("long").alias("on_time_deliveries"),
+        _rate_pct("on_time").alias("otd_pct"),
+    )
+
+
+def defect_type_trend(current: DataFrame) -> DataFrame:
+    """Defective deliveries per defect type and ISO (year, week) of the delivery
+    date, with the type's share of that week's defects: whether mis-sorts, delays
+    or damage drive a rise.  A null type is a type of its own."""
+    rows = (
+        current.where(F.col("is_defect") == 1)
+        .groupBy(iso_year("date").alias("iso_year"), iso_week("date").alias("week"), "defect_type")
+        .agg(F.count(F.lit(1)).alias("defects"))
+    )
+    week = Window.partitionBy("iso_year", "week")
+    return rows.withColumn("share_pct", pct("defects", F.sum("defects").over(week)))
+
+
 def defect_type_breakdown(current: DataFrame) -> DataFrame:
     """Count and share (1 place) of each defect type among defective deliveries
     with a type, largest first."""
@@ -413,3 +437,19 @@ SELECT tot.*,
          WHERE r > 1.3 * tot.defect_rate_pct) AS peak_hours
 FROM tot
 """
+
+OTD_BY_CARRIER_WEEK_SQL = f"""
+WITH cur AS ({KEYED_CURRENT_SQL})
+SELECT carrier, CAST(isoyear(date) AS INTEGER) AS iso_year, CAST(weekofyear(date) AS INTEGER) AS week,
+       CAST(count(*) AS BIGINT) AS deliveries, CAST(sum(on_time) AS BIGINT) AS on_time_deliveries,
+       avg(on_time) * 100 AS otd_pct
+FROM cur GROUP BY 1, 2, 3
+"""
+
+DEFECT_TYPE_TREND_SQL = f"""
+WITH cur AS ({KEYED_CURRENT_SQL}), g AS (
+  SELECT CAST(isoyear(date) AS INTEGER) AS iso_year, CAST(weekofyear(date) AS INTEGER) AS week, defect_type,
+         CAST(count(*) AS BIGINT) AS defects
+  FROM cur WHERE is_defect = 1 GROUP BY 1, 2, 3)
+SELECT *, defects / sum(defects) OVER (PARTITION BY iso_year, week) * 100 AS share_pct FROM g
+"""

@@ -98,6 +98,16 @@ def weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.weekly_trend(current(spark, tables_dir, ["date", "on_time", "is_defect"]))
 
 
+def otd_by_carrier_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On-time percentage per carrier and ISO week."""
+    return network.otd_by_carrier_week(current(spark, tables_dir, ["carrier", "date", "on_time"]))
+
+
+def defect_type_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly defects per defect type with their share of the week."""
+    return network.defect_type_trend(current(spark, tables_dir, ["date", "is_defect", "defect_type"]))
+
+
 def defect_type_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and share of each defect type."""
     return network.defect_type_breakdown(current(spark, tables_dir, ["is_defect", "defect_type"]))
