@@ -18,14 +18,14 @@ RECOMMENDED_CONF = {
 }
 
 
-# Starting points for inputs of many terabytes on a large cluster: larger scan
-# splits, shuffle partitions of about 128 MB after adaptive coalescing, and enough
-# initial shuffle partitions that no reducer of the deduplicating aggregation
-# holds more than that.
+# Starting points for inputs of about 100 TB on a large cluster: larger scan
+# splits; 100,000 initial shuffle partitions, so a reducer of the deduplicating
+# aggregation (which shuffles nearly every report) receives about 1 GB; adaptive
+# execution then coalesces the small shuffles of aggregated tables towards 128 MB.
 LARGE_INPUT_CONF = {
     "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
-    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.shuffle.partitions": "100000",
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
 }
 
