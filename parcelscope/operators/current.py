@@ -3,9 +3,8 @@
 A delivery is reported several times: later versions carry a larger ``updated_at``
 and re-sent copies repeat a row exactly.  The current row of a delivery is the one
 with the latest ``updated_at``.  It is found with one aggregation keyed by
-``delivery_id`` that keeps the maximum of a struct led by ``updated_at`` (or, when
-every carried column is fixed-width, each column's value at the latest
-``updated_at``, which Spark aggregates by hash); partial aggregation runs before
+``delivery_id`` that keeps each column's value at the latest ``updated_at``, so Spark
+drops the columns that a caller does not go on to use; partial aggregation runs before
 the shuffle, so a delivery reported very often, or many copies, never gather in
 one task.  Only the columns a caller needs are carried.
 """
@@ -20,9 +19,6 @@ from pyspark.sql import functions as F
 from parcelscope.functions.keys import key_form
 from parcelscope.schema import FACT_COLUMNS
 
-# Column types whose aggregation buffers are fixed-width.
-_FIXED_WIDTH = {"int", "bigint", "double", "boolean", "date", "timestamp", "smallint", "tinyint", "float"}
-
 # Text columns whose spelling varies in the feed.
 KEY_COLUMNS = ("carrier", "zone", "delivery_type", "defect_type")
 
@@ -38,15 +34,7 @@ def latest_versions(
     if columns is None:
         columns = [c for c in reports.columns if c not in (key, version)]
     columns = [c for c in columns if c not in (key, version)]
-    types = dict(reports.dtypes)
-    if all(types[c] in _FIXED_WIDTH for c in columns):
-        # Fixed-width buffers let Spark aggregate by hash instead of by sort; each
-        # column takes its value from the row with the latest version.
-        return reports.groupBy(key).agg(
-            F.max(version).alias(version), *[F.max_by(c, version).alias(c) for c in columns]
-        )
-    latest = F.max(F.struct(F.col(version), *[F.col(c) for c in columns])).alias("_latest")
-    return reports.groupBy(key).agg(latest).select(key, *[f"_latest.{c}" for c in [version, *columns]])
+    return reports.groupBy(key).agg(F.max(version).alias(version), *[F.max_by(c, version).alias(c) for c in columns])
 
 
 def with_key_forms(df: DataFrame, columns: Iterable[str] = KEY_COLUMNS) -> DataFrame:

@@ -47,16 +47,20 @@ def defect_model_pipeline(reg_param: float = 0.001) -> Pipeline:
         handleInvalid="keep",
     ))
     stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL], outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100))
+    stages.append(LogisticRegression(featuresCol="features", labelCol="label", weightCol="rows", regParam=reg_param, maxIter=100))
     return Pipeline(stages=stages)
 
 
 def train_defect_model(current: DataFrame, cutoff: dt.date, model_path: str) -> str:
     """Fit the pipeline on rows dated before ``cutoff`` and save it to
-    ``model_path``; returns the path."""
+    ``model_path``; returns the path.
+
+    All features are categories, so the fit runs over one weighted row per combination
+    of features and label: the same model, whatever the number of deliveries."""
     from pyspark import StorageLevel
 
     train = model_features(current.where(F.col("date").isNotNull() & (F.col("date") < F.lit(cutoff))))
+    train = train.groupBy(*CATEGORICAL, "label").agg(F.count(F.lit(1)).cast("double").alias("rows"))
     # Fitting passes over the training rows several times; keep them for the fit.
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -117,6 +117,17 @@ def otd_by_carrier_week(current: DataFrame) -> DataFrame:
     )
 
 
+def _with_share(rows: DataFrame, group: list[str], count: str) -> DataFrame:
+    """Add ``share_pct``, each row's share of its group's ``count``.
+
+    Defect types include free-text notes, so a group may have any number of rows: its
+    total is aggregated and joined back instead of gathering the group in one task."""
+    totals = rows.groupBy(*[F.col(c).alias(f"_{c}") for c in group]).agg(F.sum(count).alias("_total"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]
+    joined = rows.join(totals, same) if group else rows.join(F.broadcast(totals))
+    return joined.select(*rows.columns, pct(count, "_total").alias("share_pct"))
+
+
 def defect_type_trend(current: DataFrame) -> DataFrame:
     """Defective deliveries per defect type and ISO (year, week) of the delivery
     date, with the type's share of that week's defects: whether mis-sorts, delays
@@ -126,8 +137,7 @@ def defect_type_trend(current: DataFrame) -> DataFrame:
         .groupBy(iso_year("date").alias("iso_year"), iso_week("date").alias("week"), "defect_type")
         .agg(F.count(F.lit(1)).alias("defects"))
     )
-    week = Window.partitionBy("iso_year", "week")
-    return rows.withColumn("share_pct", pct("defects", F.sum("defects").over(week)))
+    return _with_share(rows, ["iso_year", "week"], "defects")
 
 
 def defect_type_breakdown(current: DataFrame) -> DataFrame:
@@ -138,8 +148,8 @@ def defect_type_breakdown(current: DataFrame) -> DataFrame:
         .groupBy("defect_type")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    share = rint_round(pct("count", F.sum("count").over(_all_rows())), 1)
-    return counts.withColumn("share_pct", share).orderBy(F.desc("count"), F.asc("defect_type"))
+    shares = _with_share(counts, [], "count").withColumn("share_pct", rint_round("share_pct", 1))
+    return shares.orderBy(F.desc("count"), F.asc("defect_type"))
 
 
 def daily_network_kpis(current: DataFrame) -> DataFrame:
@@ -214,8 +224,8 @@ def defect_type_by_carrier(current: DataFrame) -> DataFrame:
         .groupBy("carrier", "defect_type")
         .agg(F.count(F.lit(1)).alias("defects"), exact_sum0("redeliver_cost").alias("redeliver_cost"))
     )
-    share = pct("defects", F.sum("defects").over(Window.partitionBy("carrier")))
-    return rows.select("carrier", "defect_type", "defects", share.alias("share_pct"), "redeliver_cost")
+    shares = _with_share(rows, ["carrier"], "defects")
+    return shares.select("carrier", "defect_type", "defects", "share_pct", "redeliver_cost")
 
 
 def hour_band(hour) -> "F.Column":

@@ -9,6 +9,8 @@ Poisson generalised linear model trained by Spark ML.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
@@ -108,36 +110,8 @@ def fit_risk_factors(current: DataFrame, max_iter: int = 100, tol: float = 1e-12
     fit_cells = fit_cells.withColumn("log_n", F.log(F.col("n").cast("double")))
 
     kinds = ("carrier", "zone", "band")
-    indexer = StringIndexer(
-        inputCols=list(kinds), outputCols=[f"{k}_ix" for k in kinds], stringOrderType="alphabetAsc"
-    ).fit(fit_cells)
-    labels = dict(zip(kinds, (list(a) for a in indexer.labelsArray)))
-    encoder = OneHotEncoder(
-        inputCols=[f"{k}_ix" for k in kinds], outputCols=[f"{k}_vec" for k in kinds], dropLast=True
-    )
-    assembler = VectorAssembler(inputCols=[f"{k}_vec" for k in kinds], outputCol="features")
-    staged = indexer.transform(fit_cells)
-    staged = assembler.transform(encoder.fit(staged).transform(staged))
-
-    spark = current.sparkSession
-    if staged.limit(1).count() == 0:
-        factors = spark.createDataFrame([], "kind string, key string, log_factor double")
-    else:
-        glm = GeneralizedLinearRegression(
-            family="poisson", link="log", labelCol="d", featuresCol="features",
-            offsetCol="log_n", maxIter=max_iter, tol=tol, regParam=0.0,
-        ).fit(staged)
-        coef = list(glm.coefficients.toArray())
-        rows, pos = [], 0
-        for k in kinds:
-            for i, label in enumerate(labels[k]):
-                last = i == len(labels[k]) - 1
-                beta = 0.0 if last else coef[pos + i]
-                if k == "carrier":
-                    beta += glm.intercept
-                rows.append((k, label, float(beta)))
-            pos += len(labels[k]) - 1
-        factors = spark.createDataFrame(rows, "kind string, key string, log_factor double")
+    factors = _log_factors(fit_cells, kinds, max_iter, tol)
+    factors = current.sparkSession.createDataFrame(factors, "kind string, key string, log_factor double")
 
     all_groups = None
     for kind, g in groups.items():
@@ -153,9 +127,41 @@ def fit_risk_factors(current: DataFrame, max_iter: int = 100, tol: float = 1e-12
     band_mean = F.max(F.when(F.col("kind") == "band", F.col("_mean"))).over(Window.partitionBy())
     factor = (
         F.when(F.col("kind") == "carrier", F.col("raw") * zone_mean * band_mean)
-        .otherwise(F.col("raw") / F.col("_mean"))
+        .otherwise(safe_div("raw", "_mean"))
     )
-    return with_means.select("kind", "key", F.coalesce(factor, F.lit(0.0)).alias("factor"), "deliveries", "defects")
+    result = with_means.select("kind", "key", F.coalesce(factor, F.lit(0.0)).alias("factor"), "deliveries", "defects")
+    # One row per carrier, zone and band: small enough to bring in and free the cells.
+    rows = result.collect()
+    cells.unpersist()
+    return current.sparkSession.createDataFrame(rows, result.schema)
+
+
+def _log_factors(cells: DataFrame, kinds: tuple[str, ...], max_iter: int, tol: float) -> list[tuple[str, str, float]]:
+    """(kind, key, log factor) from a Poisson fit over the cells; a kind with a single
+    key has nothing to tell apart and gets log factor 0.  No cells give no factors."""
+    defects, deliveries = cells.agg(F.sum("d"), F.sum("n")).first()
+    if not defects:
+        return []
+    indexer = StringIndexer(
+        inputCols=list(kinds), outputCols=[f"{k}_ix" for k in kinds], stringOrderType="alphabetAsc"
+    ).fit(cells)
+    labels = dict(zip(kinds, (list(a) for a in indexer.labelsArray)))
+    varying = [k for k in kinds if len(labels[k]) > 1]
+    coefficients, intercept = [], math.log(defects / deliveries)
+    if varying:
+        encoder = OneHotEncoder(inputCols=[f"{k}_ix" for k in varying], outputCols=[f"{k}_vec" for k in varying], dropLast=True)
+        assembler = VectorAssembler(inputCols=[f"{k}_vec" for k in varying], outputCol="features")
+        indexed = indexer.transform(cells)
+        model = GeneralizedLinearRegression(
+            family="poisson", link="log", labelCol="d", featuresCol="features",
+            offsetCol="log_n", maxIter=max_iter, tol=tol, regParam=0.0,
+        ).fit(assembler.transform(encoder.fit(indexed).transform(indexed)))
+        coefficients, intercept = list(model.coefficients.toArray()), model.intercept
+    rows = []
+    for kind in kinds:
+        own = [coefficients.pop(0) for _ in labels[kind][1:]] + [0.0]
+        rows += [(kind, key, float(beta + (intercept if kind == "carrier" else 0.0))) for key, beta in zip(labels[kind], own)]
+    return rows
 
 
 # Expected-result SQL (DuckDB, over views deliveries, carrier_rates, zone_multipliers).

@@ -119,7 +119,7 @@ def weekly_segment_anomalies(current: DataFrame, min_deliveries: int = 30, z_min
     seg = Window.partitionBy("carrier", "zone")
     p = safe_div(F.sum("d").over(seg), F.sum("n").over(seg))
     scored = weekly.withColumn("_p", p).withColumn(
-        "z", (F.col("d") / F.col("n") - F.col("_p")) / F.sqrt(F.col("_p") * (F.lit(1.0) - F.col("_p")) / F.col("n"))
+        "z", safe_div(F.col("d") / F.col("n") - F.col("_p"), F.sqrt(F.col("_p") * (F.lit(1.0) - F.col("_p")) / F.col("n")))
     )
     return scored.where(
         (F.col("n") >= min_deliveries) & (F.col("_p") > 0) & (F.col("_p") < 1) & (F.col("z") >= z_min)
@@ -136,25 +136,36 @@ def forecast_weekly_defects(current: DataFrame, weeks: int = 8, alpha: float = 0
 
     Weekly history is keyed by the Monday of each ISO week.  The forecast for the
     week after the last week in the data is an exponentially weighted mean of the
-    segment's last ``weeks`` weeks (weight alpha * (1 - alpha)^age, a week without
-    deliveries counting as zero), and the rate is the ratio of the two forecasts.
+    segment's last ``weeks`` weeks (weight (1 - alpha)^age, a week without deliveries
+    counting as zero), and the rate is the ratio of the two forecasts.  Weeks before the
+    network's first do not count at all, and neither do dates later than the latest
+    ``updated_at``, which no delivery can have.
     """
-    weekly = (
+    everything = Window.partitionBy()
+    daily = (
         _known_segments(current)
-        .groupBy("carrier", "zone", F.date_trunc("week", F.col("date")).cast("date").alias("week_start"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("is_defect").alias("d"))
-    )
-    last_week = F.max("week_start").over(Window.partitionBy())
-    aged = weekly.withColumn("_last", last_week).withColumn(
-        "_age", (F.datediff("_last", "week_start") / 7).cast("int")
-    ).where(F.col("_age") < weeks)
-    weight = F.lit(alpha) * F.pow(F.lit(1.0 - alpha), F.col("_age"))
-    norm = sum(alpha * (1.0 - alpha) ** a for a in range(weeks))
+        .groupBy("carrier", "zone", "date")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("is_defect").alias("d"), F.max("updated_at").alias("_seen"))
+        .withColumn("_seen", F.max("_seen").over(everything))
+        .where(F.col("date") <= F.to_date("_seen"))
+    )
+    weekly = daily.groupBy("carrier", "zone", F.date_trunc("week", F.col("date")).cast("date").alias("week_start")).agg(
+        F.sum("n").alias("n"), F.sum("d").alias("d")
+    )
+    age = (F.datediff("_last", "week_start") / 7).cast("int")
+    aged = (
+        weekly.withColumn("_last", F.max("week_start").over(everything))
+        .withColumn("_age", age)
+        .withColumn("_weeks", F.least(F.max("_age").over(everything) + 1, F.lit(weeks)))
+        .where(F.col("_age") < weeks)
+    )
+    weight = F.pow(F.lit(1.0 - alpha), F.col("_age"))
+    norm = (F.lit(1.0) - F.pow(F.lit(1.0 - alpha), F.max("_weeks"))) / F.lit(alpha)
     fc = aged.groupBy("carrier", "zone").agg(
         F.max("_last").alias("_last"),
         F.count(F.lit(1)).alias("history_weeks"),
-        (F.sum(weight * F.col("n")) / F.lit(norm)).alias("forecast_deliveries"),
-        (F.sum(weight * F.col("d")) / F.lit(norm)).alias("forecast_defects"),
+        (F.sum(weight * F.col("n")) / norm).alias("forecast_deliveries"),
+        (F.sum(weight * F.col("d")) / norm).alias("forecast_defects"),
     )
     target = F.date_add("_last", 7)
     return fc.select(

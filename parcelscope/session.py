@@ -42,7 +42,10 @@ def build_session(app_name: str = "parcelscope", master: str | None = None, conf
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for job output and lineage cuts: the checkpoint
-    folder named by ``spark.checkpoint.dir``, else the SQL warehouse folder."""
+    folder named by ``spark.checkpoint.dir``, else the SQL warehouse folder.
+
+    A warehouse on a machine's own disk is refused on a cluster, where the other machines
+    could not read it."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
@@ -51,21 +54,11 @@ def shared_root(spark: SparkSession) -> str:
             root = None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith(("/", "file:")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder name under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/parcelscope/{job}/run-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.checkpoint`` at the shared root, keeping a folder the
-    cluster already names."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    root = f"{shared_root(spark)}/parcelscope/checkpoints"
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root

@@ -66,6 +66,12 @@ def _run(spark, source_dir, out, sink, file_glob, max_files_per_trigger):
     return sink
 
 
+def deliveries_feed(tables_dir: str) -> str:
+    """The ``deliveries`` table of a tables folder as a stream's source.  A stream takes
+    a single file only through a pattern, which finds a folder of part files as well."""
+    return f"{tables_dir}/deliveries.parque[t]"
+
+
 # Ingest
 def stream_ingest(
     spark: SparkSession, source_dir: str, out: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
@@ -79,7 +85,7 @@ def stream_ingest(
 
 
 def stream_ingest_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_ingest(spark, tables_dir, run_folder(spark, "stream_ingest_deliveries"), "deliveries.parquet")
+    return stream_ingest(spark, deliveries_feed(tables_dir), run_folder(spark, "stream_ingest_deliveries"))
 
 
 # Network KPIs
@@ -100,7 +106,7 @@ def stream_kpis(
 
 
 def stream_network_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_kpis(spark, tables_dir, run_folder(spark, "stream_network_kpis"), "deliveries.parquet")
+    return stream_kpis(spark, deliveries_feed(tables_dir), run_folder(spark, "stream_network_kpis"))
 
 
 # Daily windows with a lateness allowance
@@ -118,7 +124,7 @@ def _window_final(watermark, lateness_days: int = ALLOWED_LATENESS_DAYS):
     if watermark is None:
         return F.lit(False)
     deadline = date_start_micros("date") + F.lit((1 + lateness_days) * MICROS_PER_DAY)
-    return deadline <= F.unix_micros(F.lit(watermark).cast("timestamp"))
+    return deadline < F.unix_micros(F.lit(watermark).cast("timestamp"))
 
 
 def daily_segment_windows(table: DataFrame) -> DataFrame:
@@ -170,9 +176,10 @@ def stream_windows(
     """Run the daily-window stream.  Late reports go to ``out/late``; counted
     reports keep each delivery's latest version in ``out/table``; after each
     micro-batch ``out/windows`` and ``out/alerts`` hold all daily results with a
-    ``final`` flag, and ``out/final_windows`` and ``out/final_alerts`` hold the
-    days whose allowance passed in that batch: an alert is emitted once its day
-    is final.  The watermark is the latest ``updated_at`` received so far, late
+    ``final`` flag, and ``out/final_windows`` and ``out/final_alerts`` hold what
+    became final in that batch: the days whose allowance passed, and corrected rows
+    of final days that a report still in time, but received out of order, has
+    changed (a segment that lost all its deliveries has a row of zeros).  The watermark is the latest ``updated_at`` received so far, late
     reports included; ``out/watermark`` keeps it per micro-batch."""
     accepted = is_accepted(lateness_days)
 
@@ -214,9 +221,19 @@ def stream_windows(
 
     def newly_final(name):
         def build(table, batch, previous, batch_id):
-            _, before = watermarks(batch, batch_id)
-            rows = read_snapshot(spark, f"{out}/{name}", batch_id, _ALERTS_SCHEMA if name == "alerts" else _WINDOWS_SCHEMA)
-            return rows.where(F.col("final") & ~_window_final(before, lateness_days)).drop("final")
+            schema = _ALERTS_SCHEMA if name == "alerts" else _WINDOWS_SCHEMA
+            rows = read_snapshot(spark, f"{out}/{name}", batch_id, schema).where("final").drop("final")
+            if batch_id == 0:
+                return rows
+            emitted = read_snapshot(spark, f"{out}/{name}", batch_id - 1, schema).where("final").drop("final")
+            changed = rows.subtract(emitted)
+            if name == "alerts":
+                return changed
+            same = [F.col(f"now.{k}").eqNullSafe(F.col(f"before.{k}")) for k in ("date", "carrier", "zone")]
+            emptied = emitted.alias("before").where("deliveries > 0").join(rows.alias("now"), same, "left_anti")
+            zeros = {"deliveries": F.lit(0).cast("long"), "defects": F.lit(0).cast("long"),
+                     "defect_rate": F.lit(None).cast("double"), "redeliver_cost": F.lit(0.0)}
+            return changed.unionByName(emptied.withColumns(zeros))
         return build
 
     sink = SnapshotSink(
@@ -235,12 +252,12 @@ def stream_windows(
 
 
 def stream_daily_segment_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sink = stream_windows(spark, tables_dir, run_folder(spark, "stream_daily_segment_windows"), "deliveries.parquet")
+    sink = stream_windows(spark, deliveries_feed(tables_dir), run_folder(spark, "stream_daily_segment_windows"))
     return sink.result(spark, "windows").drop("final")
 
 
 def stream_segment_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sink = stream_windows(spark, tables_dir, run_folder(spark, "stream_segment_alerts"), "deliveries.parquet")
+    sink = stream_windows(spark, deliveries_feed(tables_dir), run_folder(spark, "stream_segment_alerts"))
     return sink.result(spark, "alerts").drop("final")
 
 
@@ -279,7 +296,7 @@ def stream_arrivals(
 
 
 def stream_arrivals_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_arrivals(spark, tables_dir, run_folder(spark, "stream_arrivals_by_hour"), "deliveries.parquet")
+    return stream_arrivals(spark, deliveries_feed(tables_dir), run_folder(spark, "stream_arrivals_by_hour"))
 
 
 # Expected-result SQL (DuckDB, over a view named deliveries) for the streaming results.

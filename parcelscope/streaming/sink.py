@@ -3,12 +3,13 @@ snapshots numbered by micro-batch id."""
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from parcelscope.plans.snapshots import read_latest, read_snapshot, set_latest, snapshot_path, write_snapshot
+from parcelscope.plans.snapshots import latest_version, read_latest, read_snapshot, set_latest, snapshot_path, write_snapshot
 from parcelscope.schema import REPORT_SCHEMA
 
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
@@ -22,8 +23,10 @@ class SnapshotSink:
     previous table, batch id) giving a DataFrame written as a ``<root>/<name>``
     snapshot, in the order given; ``side``
     outputs map a name to a function of the raw micro-batch whose rows are written
-    to ``<root>/<name>/batch=<id>``.  Batch ids are consecutive, so the previous
-    table of batch n is snapshot n - 1.
+    to ``<root>/<name>/run=<checkpoint>/batch=<id>``.  Every micro-batch is merged into
+    the newest stored table, also when the stream starts over with a new checkpoint;
+    results get the number of the new snapshot, whose previous one is a number lower.
+    A merge must therefore change nothing when a batch comes again.
     """
 
     def __init__(
@@ -39,6 +42,7 @@ class SnapshotSink:
         self.table_schema = table_schema
         self.results = results or {}
         self.side = side or {}
+        self.run = "0"
 
     @property
     def table_root(self) -> str:
@@ -46,22 +50,22 @@ class SnapshotSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = None if batch_id == 0 else read_snapshot(spark, self.table_root, batch_id - 1, self.table_schema)
+        last = latest_version(spark, self.table_root)
+        previous = None if last is None else read_snapshot(spark, self.table_root, last, self.table_schema)
+        version = 0 if last is None else last + 1
         for name, fn in self.side.items():
-            fn(batch).write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id:08d}")
-        write_snapshot(self.merge(previous, batch), self.table_root, batch_id, point=False)
-        table = read_snapshot(spark, self.table_root, batch_id, self.table_schema)
+            fn(batch).write.mode("overwrite").parquet(f"{self.root}/{name}/run={self.run}/batch={batch_id:08d}")
+        write_snapshot(self.merge(previous, batch), self.table_root, version, point=False)
+        table = read_snapshot(spark, self.table_root, version, self.table_schema)
         for name, fn in self.results.items():
-            write_snapshot(fn(table, batch, previous, batch_id), f"{self.root}/{name}", batch_id, point=False)
+            write_snapshot(fn(table, batch, previous, version), f"{self.root}/{name}", version, point=False)
         # One pointer marks the batch done: the table and every result share it.
-        set_latest(spark, self.table_root, batch_id)
+        set_latest(spark, self.table_root, version)
 
     def table(self, spark: SparkSession) -> DataFrame:
         return read_latest(spark, self.table_root, self.table_schema)
 
     def result(self, spark: SparkSession, name: str) -> DataFrame:
-        from parcelscope.plans.snapshots import latest_version
-
         version = latest_version(spark, self.table_root)
         if version is None:
             raise ValueError(f"no micro-batch has produced {name} yet")
@@ -86,25 +90,21 @@ def read_feed(
     return reader.parquet(source_dir)
 
 
+def _writer(stream: DataFrame, sink: SnapshotSink, checkpoint: str | None):
+    checkpoint = checkpoint or f"{sink.root}/_checkpoint"
+    # Batch ids are unique within a checkpoint only.
+    sink.run = f"{zlib.crc32(checkpoint.encode()):08x}"
+    return stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+
+
 def start(
     stream: DataFrame, sink: SnapshotSink, processing_time: str = "5 minutes", checkpoint: str | None = None
 ):
     """Run the stream continuously, one micro-batch every ``processing_time``;
     returns the running query."""
-    return (
-        stream.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", checkpoint or f"{sink.root}/_checkpoint")
-        .trigger(processingTime=processing_time)
-        .start()
-    )
+    return _writer(stream, sink, checkpoint).trigger(processingTime=processing_time).start()
 
 
 def run_available(stream: DataFrame, sink: SnapshotSink, checkpoint: str | None = None) -> None:
     """Process everything the feed holds now in micro-batches, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", checkpoint or f"{sink.root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _writer(stream, sink, checkpoint).trigger(availableNow=True).start().awaitTermination()

@@ -101,8 +101,8 @@ def test_forecast_matches_weighted_history(spark, sf001, current_pdf):
     weekly = rows.groupby(["carrier", "zone", "week_start"]).is_defect.agg(["size", "sum"]).reset_index()
     weekly["age"] = ((last - weekly.week_start).dt.days // 7).astype(int)
     weekly = weekly[weekly.age < 8]
-    norm = sum(0.5 * 0.5 ** a for a in range(8))
-    weekly["w"] = 0.5 * 0.5 ** weekly.age
+    norm = sum(0.5 ** a for a in range(8))
+    weekly["w"] = 0.5 ** weekly.age
     expected = weekly.assign(fd=weekly.w * weekly["sum"] / norm).groupby(["carrier", "zone"]).fd.sum()
     assert len(got) == len(expected)
     for r in got.itertuples():

@@ -3,10 +3,12 @@
 import datetime as dt
 import os
 
+import pytest
+
 from parcelscope.operators.current import current_deliveries
 from parcelscope.operators.network import network_kpis
 from parcelscope.schema import REPORT_COLUMNS, REPORT_SCHEMA
-from parcelscope.streaming import jobs
+from parcelscope.streaming import jobs, sink
 from tests.compare import assert_same, spark_frame
 
 
@@ -54,8 +56,8 @@ def test_kpis_after_stops_equal_batch_kpis(spark, scratch_dir):
 def test_windows_send_late_reports_aside(spark, scratch_dir):
     feed, out = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "sink")
     _write_feed(spark, feed, [0, 1, 2], "a")
-    sink = jobs.stream_windows(spark, feed + "/*", out, max_files_per_trigger=1)
-    windows = {(r.date, r.carrier): (r.deliveries, r.defects, r.final) for r in sink.result(spark, "windows").collect()}
+    stored = jobs.stream_windows(spark, feed + "/*", out, max_files_per_trigger=1)
+    windows = {(r.date, r.carrier): (r.deliveries, r.defects, r.final) for r in stored.result(spark, "windows").collect()}
     # Delivery 4 arrived 16 days late and only appears in the late output.
     assert windows[(dt.date(2025, 11, 4), "carrier a")] == (1, 1, True)
     assert windows[(dt.date(2025, 11, 3), "carrier a")] == (1, 1, True)
@@ -94,3 +96,44 @@ def test_alerts_and_windows_become_final_once(spark, scratch_dir):
     assert [(r.date, r.carrier) for r in emitted] == [(day, "carrier b")]
     finals = spark.read.parquet(os.path.join(out, "final_windows")).where("date = DATE'2025-11-03'").count()
     assert finals == 2
+
+
+def test_last_emitted_row_of_a_final_day_is_current(spark, scratch_dir):
+    feed, out = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "sink")
+    # Made-up reports of 3 November: a normal one, two exactly at the deadline, and, after a
+    # later report has closed the day, one that was recorded in time but comes out of order
+    # and one that moves the first delivery to another carrier.
+    files = [[_row(1, 3)], [_row(2, 6, hour=0)], [_row(3, 6, hour=0)], [_row(9, 9, date=dt.date(2025, 11, 8))],
+             [_row(4, 5, defect=1)], [_row(1, 5, carrier="Carrier B"), *[_row(i, 5, carrier="Carrier B") for i in (2, 3, 4)]]]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.parquet(os.path.join(feed, f"part-{i}"))
+        windows = jobs.stream_windows(spark, feed + "/*", out)
+        emitted = {}
+        if i >= 3:
+            for r in spark.read.parquet(os.path.join(out, "final_windows")).orderBy("v").collect():
+                emitted[(r.date, r.carrier)] = (r.deliveries, r.defects)
+        final = {(r.date, r.carrier): (r.deliveries, r.defects) for r in windows.result(spark, "windows").where("final").collect()}
+        assert {k: v for k, v in emitted.items() if v[0]} == final
+    assert final[(dt.date(2025, 11, 3), "carrier b")][0] == 2
+
+
+@pytest.mark.parametrize("job", [
+    jobs.stream_ingest_deliveries, jobs.stream_network_kpis, jobs.stream_daily_segment_windows,
+    jobs.stream_segment_alerts, jobs.stream_arrivals_by_hour,
+])
+def test_streams_read_one_file_and_many(spark, scratch_dir, sf001, job):
+    many = os.path.join(scratch_dir, "many")
+    spark.read.parquet(f"{sf001}/deliveries.parquet").repartition(4).write.parquet(f"{many}/deliveries.parquet")
+    one = job(spark, sf001)
+    assert one.count() > 0 or job is jobs.stream_segment_alerts
+    assert_same(spark_frame(job(spark, many)), spark_frame(one))
+
+
+def test_new_checkpoint_keeps_the_stored_table(spark, scratch_dir):
+    feed, out = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "sink")
+    columns = list(REPORT_COLUMNS[1:-1])
+    for i in (0, 2):
+        store = sink.SnapshotSink(out, jobs._latest_merge(columns), jobs._schema(columns))
+        _write_feed(spark, f"{feed}{i}", [i], "a")
+        sink.run_available(sink.read_feed(spark, f"{feed}{i}/*"), store, checkpoint=f"{scratch_dir}/checkpoint{i}")
+    assert {r.delivery_id for r in store.table(spark).collect()} == {1, 2, 3, 4}
