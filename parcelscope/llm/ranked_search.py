@@ -38,8 +38,9 @@ def document_terms(documents: DataFrame, id_column: str, text: str) -> DataFrame
         for t in texts:
             words = words_of(t)
             found = Counter(words)
-            for word in found.keys() - hashes.keys():
-                hashes[word] = xxhash.xxh64_intdigest(word) - (1 << 63)
+            for word in found:
+                if word not in hashes:
+                    hashes[word] = xxhash.xxh64_intdigest(word) - (1 << 63)
             terms.append([hashes[w] for w in found])
             counts.append(list(found.values()))
             lengths.append(len(words))

@@ -52,7 +52,7 @@ class TokenCounter:
         if len(self.counts) > self.most:
             self.counts.clear()
         scores, tokens, before = [0.0], [0], ""
-        for word in sorted(words - self.counts.keys()):
+        for word in sorted(w for w in words if w not in self.counts):
             text = MARK + word
             shared = len(os.path.commonprefix((before, text)))
             del scores[shared + 1 :], tokens[shared + 1 :]
