@@ -34,6 +34,14 @@ def without_clashes(names: Sequence[str], added: Sequence[str]) -> list[str]:
     return [n for n in names if n.lower() not in taken]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, which bounds what a worker holds as
+    Python objects when texts are long."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def map_texts(
     df: DataFrame,
     text: str,
@@ -43,7 +51,7 @@ def map_texts(
 ) -> DataFrame:
     """The columns ``keep`` of ``df`` (default: all) with the columns ``fields``.
 
-    ``compute`` gets the UTF-8 texts of one Arrow batch, null as empty, and returns
+    ``compute`` gets the UTF-8 texts of some rows, null as empty, and returns
     one sequence per field; ``fields`` maps names to ``KINDS``.  An input column named
     like an added one is replaced.
     """
@@ -51,7 +59,7 @@ def map_texts(
     source = df.select(*(column(c) for c in kept), column(text).cast("binary").alias("text_utf8"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             made = compute([t or b"" for t in batch.column(len(kept)).to_pylist()])
             added = [pa.array(made[name], KINDS[kind][1]) for name, kind in fields.items()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *added], names=[*kept, *fields])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelscope.llm.common import column, stored, without_clashes
+from parcelscope.llm.common import column, small_batches, stored, without_clashes
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII;
 # A-Z become a-z and every other ASCII character separates.
@@ -33,7 +33,7 @@ def corpus_counts(documents: DataFrame, text: str, vocabulary: frozenset[bytes])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
-        for batch in batches:
+        for batch in small_batches(batches):
             for t in batch.column(0).to_pylist():
                 found.update(filter(vocabulary.__contains__, words_of(t or b"")))
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], names=["word", "n"])
@@ -130,7 +130,7 @@ def find_benchmark_overlap(
         last = following is None
 
         def run(batches: Iterator[pa.RecordBatch], index=index, last=last) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 texts, marks, items = (batch.column(len(kept) + i).to_pylist() for i in range(3))
                 found = []
                 for t, marked, before in zip(texts, marks, items):
