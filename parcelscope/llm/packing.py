@@ -13,6 +13,7 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -84,6 +85,12 @@ class WordIds(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The vocabulary at ``path``, kept by a worker with its known words from task to task."""
+    return WordIds(path)
+
+
 def karmarkar_karp(sizes: list[int], windows: int) -> list[tuple[int, list[int]]]:
     """Split the items into ``windows`` windows with nearly equal sums.
 
@@ -144,7 +151,7 @@ def pack_documents(
     kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_path)
+        words = word_ids(tokenizer_path)
         sequence = TaskContext.get().partitionId() << 33
         rows: list[tuple] = []
         waiting: list[tuple] = []  # (id, start, ids, document tokens)

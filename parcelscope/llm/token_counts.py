@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import os
+from functools import lru_cache
 
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -78,18 +79,20 @@ class TokenCounter:
         return found
 
 
+@lru_cache(maxsize=1)
+def token_counter(path: str) -> TokenCounter:
+    """The counter for the model at ``path``, kept by a worker with its known words from task to task."""
+    return TokenCounter(read_pieces(path))
+
+
 def count_tokens(documents: DataFrame, pieces_path: str, text: str = "text", keep=None) -> DataFrame:
     """Add ``n_words`` and ``n_tokens`` of each whole text to ``documents``, or to its columns ``keep``.
 
     Words are split at white space.  Null, empty and blank texts have none; repeated rows
     are counted each; an input column with such a name is replaced.
     """
-    counters: list[TokenCounter] = []
-
     def compute(texts: list[bytes]) -> dict[str, list]:
-        if not counters:
-            counters.append(TokenCounter(read_pieces(pieces_path)))
-        found = counters[0].count([t.decode("utf-8", "replace") for t in texts])
+        found = token_counter(pieces_path).count([t.decode("utf-8", "replace") for t in texts])
         return {"n_words": [w for w, _ in found], "n_tokens": [n for _, n in found]}
 
     return map_texts(documents, text, compute, {"n_words": "long", "n_tokens": "long"}, keep)
