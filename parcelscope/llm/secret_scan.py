@@ -4,12 +4,13 @@ The rules' regular expressions are compiled together: subset construction turns
 into one automaton over bytes, and minimisation merges its equal states.  A text is
 read once, byte by byte, whatever the number of rules; lines in which no rule can
 match end there.  In the few other lines a second automaton, anchored and labelled by
-rule, gives the exact spans.
+rule, gives the exact spans.  A private key's span goes on over the lines that hold the key.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -27,7 +28,8 @@ class Rule:
 
     ``head`` is a regular expression of literals, classes, groups, ``|`` and ``?*+``;
     with ``any_case`` its letters match in either case.  A match takes as many body
-    characters as follow, and one with fewer than ``least`` is dropped.
+    characters as follow, and one with fewer than ``least`` is dropped.  With ``block`` the
+    match is the first line of a private key, and the span covers the whole key.
     """
 
     kind: str
@@ -35,6 +37,7 @@ class Rule:
     body: str
     least: int
     any_case: bool = False
+    block: bool = False
 
 
 BASE_RULES = (
@@ -48,9 +51,26 @@ MORE_RULES = (
     Rule("stripe", "[rs]k_live_", ALNUM, 16),
     Rule("google", "AIza", ALNUM + "_-", 35),
     Rule("jwt", "eyJ[A-Za-z0-9_-]+[.]eyJ", ALNUM + "_.-", 16),
-    Rule("private_key", "-----BEGIN ((RSA|EC|DSA|OPENSSH|PGP) )?PRIVATE KEY", "-", 5),
+    Rule("private_key", "----[- ]BEGIN ([A-Z0-9]+ )*PRIVATE KEY( BLOCK)? ?", "-", 4, block=True),
 )
 
+KEY_MARK = re.compile(rb"----[- ](BEGIN|END) (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)? ?-{4,}")
+# What a key without an END line consists of: fields such as "Proc-Type: 4,ENCRYPTED", long
+# runs of base64 between line breaks (also escaped ones), quotes or comment marks, and up to
+# two short last lines.
+KEY_TEXT = re.compile(
+    rb"(?:\s*\n[A-Z][A-Za-z0-9-]*: [^\n]*)*+"
+    rb"(?:(?:\s|\\[nr]|[\"'`,>#*|+])*+[A-Za-z0-9+/=]{16,})*+"
+    rb"(?:(?:\s*\n|(?:\\r)?\\n)[ \t\"'>#*|]*[A-Za-z0-9+/=]{1,15}(?=[ \t]*(?:[\r\n\\\"'`]|\Z))){0,2}"
+)
+
+
+def key_end(text: bytes, at: int) -> int:
+    """Where the private key ends whose first line ends at ``at``: after its END line, or with
+    the key's characters if the text or another key comes first."""
+    mark = KEY_MARK.search(text, at)
+    return mark.end() if mark and mark[1] == b"END" else KEY_TEXT.match(text, at).end()
+
 
 class Nfa:
     """A nondeterministic automaton built from rule expressions (Thompson's fragments)."""
@@ -224,13 +244,14 @@ class SecretScanner:
             if id(state) in hits:
                 characters += len(text[counted:position].decode("utf-8", "replace"))
                 counted = position
-                for kind, a, b in self._spans(line):
-                    a, b = (len(line[:x].decode("utf-8", "replace")) for x in (a, b))
-                    found.append((kind, characters + a, characters + b))
+                for rule, a, b in self._spans(line):
+                    b = key_end(text, position + b) - position if rule.block else b
+                    a, b = (len(text[position : position + x].decode("utf-8", "replace")) for x in (a, b))
+                    found.append((rule.kind, characters + a, characters + b))
             position += len(line) + 1
         return found
 
-    def _spans(self, line: bytes) -> list[tuple[str, int, int]]:
+    def _spans(self, line: bytes) -> list[tuple[Rule, int, int]]:
         """Leftmost matches of each rule that do not overlap, in byte positions."""
         free = [0] * len(self.rules)
         spans = []
@@ -249,7 +270,7 @@ class SecretScanner:
                 if at >= free[rule]:
                     free[rule] = body[rule]
                     if body[rule] - head[rule] >= self.rules[rule].least:
-                        spans.append((self.rules[rule].kind, at, body[rule]))
+                        spans.append((self.rules[rule], at, body[rule]))
         return spans
 
 
@@ -264,7 +285,7 @@ def find_secrets(documents: DataFrame, text: str = "text", rules=BASE_RULES + MO
     then rule; ``n_assign``, ``n_access``, ``n_hex`` count the base kinds and
     ``base_sha256`` is the digest of their spans alone.  A null or empty text has none;
     repeated rows are scanned each; an input column with such a name is replaced.
-    Matches never span lines.
+    Only private keys span lines; what other rules find inside one is listed too.
     """
     scanner = SecretScanner(rules)
     base = [rule.kind for rule in BASE_RULES]

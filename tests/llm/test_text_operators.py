@@ -87,6 +87,19 @@ def test_redaction_keeps_everything_else(spark):
     assert found == {0: "käse [assign] end\nline", 1: "[github]", 2: "clean", 3: None}
 
 
+def test_private_keys_are_redacted_whole(spark):
+    # Keys made up for the test.
+    lines = ["MIIE" + "aB3/" * 15, "+Zx9" * 16, "Qq1="]
+    body = "\n".join(lines)
+    texts = ["é\n-----BEGIN PRIVATE KEY-----\n" + body + "\n-----END PRIVATE KEY-----\nafter it"]
+    texts += [f"é\n-----BEGIN {kind}-----\nVersion: 1\n\n{body}\n-----END {kind}-----\nafter it" for kind in ("RSA PRIVATE KEY", "ENCRYPTED PRIVATE KEY", "PGP PRIVATE KEY BLOCK")]
+    texts += [f"é\n---- BEGIN SSH2 ENCRYPTED PRIVATE KEY ----\n{body}\n---- END SSH2 ENCRYPTED PRIVATE KEY ----\nafter it"]
+    texts += [f"é\n-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n\n{body}\nafter it", "é\n-----BEGIN EC PRIVATE KEY-----" + "\\n".join(["", *lines]) + "\nafter it"]
+    texts += [f"é\n-----BEGIN PRIVATE KEY-----\n{body}\n{texts[0][2:]}", "-----BEGIN PUBLIC KEY-----"]
+    found = {r["doc_id"]: r["text"] for r in secret_scan.redact_secrets(odd_documents(spark, texts)).collect()}
+    assert found == {**{i: "é\n[private_key]\nafter it" for i in range(7)}, 7: "é\n[private_key]\n[private_key]\nafter it", 8: texts[8]}
+
+
 def best_tokens(pieces, unknown, word):
     """Best score and its number of tokens by trying every cut."""
     best = {0: (0.0, 0)}
