@@ -131,6 +131,24 @@ def test_languages_on_held_out_documents(spark, sf001):
     assert rows > 100 and right > 0.95 and rejected < 0.03
 
 
+def test_noise_and_unknown_languages_are_rejected(spark, sf001):
+    import random
+
+    documents = spark.read.parquet(f"{sf001}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    dictionaries = language_id.learn_dictionaries(documents, where=~held_out)
+    rng = random.Random(4)
+    # Noise made up for the test.
+    noise = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(60)) for _ in range(300)]
+    strange = ["La vita è bella e il sole splende sopra le colline mentre i bambini giocano nel giardino", "Wczoraj wieczorem poszliśmy do kina, a potem na kolację do małej restauracji w centrum"]
+    found = {r["doc_id"]: r["rejected"] for r in language_id.identify_languages(odd_documents(spark, noise + strange), dictionaries).collect()}
+    assert sum(found[i] for i in range(300)) > 285 and found[300] and found[301]
+    words = F.split("text", " ")
+    short = documents.where(held_out & (F.size(words) >= 20)).withColumn("text", F.array_join(F.slice(words, 1, 20), " "))
+    rejected, rows = language_id.identify_languages(short, dictionaries).agg(F.avg(F.col("rejected").cast("int")), F.count("*")).first()
+    assert rows > 100 and rejected < 0.1
+
+
 def test_languages_of_odd_texts(spark):
     dictionaries = language_id.learn_dictionaries(odd_documents(spark))
     assert list(dictionaries) == ["en"]
