@@ -27,6 +27,7 @@ K1, B = 1.2, 0.75
 UNIT = 1 << 20  # scores are whole numbers of 1 / UNIT, so sums do not depend on their order
 BLOCK_BITS = 6
 SHARD_ROWS = 50_000
+BLOCK_TERMS = 1_000_000  # terms of all queries that are put at once
 
 
 def document_terms(documents: DataFrame, id_column: str, text: str) -> DataFrame:
@@ -50,18 +51,20 @@ def document_terms(documents: DataFrame, id_column: str, text: str) -> DataFrame
     return map_texts(rows, "text", compute, {"terms": "longs", "counts": "longs", "length": "long"}, ["id"])
 
 
-def query_terms(indexed: DataFrame, chosen: Column, documents: int, average: float, most: int) -> DataFrame:
-    """(query, term, weight): the ``most`` terms of each chosen row that say most about it.
+def query_terms(indexed: DataFrame, chosen: Column, documents: int, average: float, most: int | None = None) -> DataFrame:
+    """(query, term, weight): the distinct terms of each chosen row.
 
-    Terms are ranked by their BM25 score in the row itself; a term of no other document
-    finds nothing and is left out.  ``weight`` is the term's inverse document frequency.
+    ``weight`` is the term's inverse document frequency.  With ``most``, only so many terms
+    that other documents have too are taken, those with the highest BM25 score in the row itself.
     """
-    frequency = indexed.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("found")).where("found > 1")
+    frequency = indexed.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("found"))
     own = indexed.where(chosen).select("id", "length", F.explode(F.arrays_zip("terms", "counts")).alias("pair"))
     own = own.groupBy(F.col("id").alias("query"), F.col("pair.terms").alias("term")).agg(F.max("pair.counts").alias("count"), F.max("length").alias("length"))
     weight = F.log1p((F.lit(documents) - F.col("found") + 0.5) / (F.col("found") + 0.5))
+    if most is None:
+        return own.join(frequency, "term").select("query", "term", weight.alias("weight"))
     norm = K1 * (1 - B + B * F.col("length") / average)
-    scored = own.join(frequency, "term").select("query", "term", weight.alias("weight"), (weight * F.col("count") / (F.col("count") + norm)).alias("share"))
+    scored = own.join(frequency.where("found > 1"), "term").select("query", "term", weight.alias("weight"), (weight * F.col("count") / (F.col("count") + norm)).alias("share"))
     order = Window.partitionBy("query").orderBy(F.desc("share"), "term")
     return scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).select("query", "term", "weight")
 
@@ -98,7 +101,7 @@ class ShardIndex:
         self.maxima = np.maximum.reduceat(self.scores, self.starts) if len(place) else np.zeros(0, np.int64)
         self.bounds = np.searchsorted(place[self.starts], np.arange(len(terms) + 1))
 
-    def best(self, places: list[int], k: int) -> tuple[np.ndarray, np.ndarray]:
+    def best(self, places: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best ``k`` documents, smaller ids first among equals."""
         entries = np.concatenate([np.arange(self.bounds[p], self.bounds[p + 1]) for p in places])
         none = np.zeros(0, np.int64)
@@ -121,8 +124,13 @@ class ShardIndex:
             a, b = np.searchsorted(ranks, [at, at + step])
             sizes = self.ends[entries[a:b]] - self.starts[entries[a:b]]
             postings = np.repeat(self.starts[entries[a:b]] - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(sizes.sum())
-            found, which = np.unique(self.documents[postings], return_inverse=True)
-            totals = np.bincount(which, self.scores[postings]).astype(np.int64)
+            # Each document of these blocks has a slot, so that adding up needs no sorting.
+            slots = np.repeat((ranks[a:b] - at) << BLOCK_BITS, sizes) + (self.documents[postings] & ((1 << BLOCK_BITS) - 1))
+            seen = np.zeros(step << BLOCK_BITS, bool)
+            seen[slots] = True
+            found = np.flatnonzero(seen)
+            totals = np.bincount(slots, self.scores[postings])[found].astype(np.int64)
+            found = (blocks[order[at + (found >> BLOCK_BITS)]] << BLOCK_BITS) + (found & ((1 << BLOCK_BITS) - 1))
             documents, scores = np.concatenate((documents, found)), np.concatenate((scores, totals))
             top = np.lexsort((documents, -scores))[:k]
             documents, scores = documents[top], scores[top]
@@ -137,35 +145,36 @@ def search_similar(
     id_column: str = "doc_id",
     text: str = "text",
     k: int = 10,
-    terms: int = 16,
+    terms: int | None = None,
     block: int = 20_000,
 ) -> DataFrame:
     """The ``k`` documents most like each document that satisfies ``chosen``, itself included.
 
     ``chosen`` is a condition on the id, named ``id``, which must be whole numbers.  A
-    query consists of the ``terms`` terms that say most about the whole text, and is
-    answered exactly.  Returns ``query_id``, ``rank`` from 1, the found row's id as
+    query consists of all distinct terms of the whole text, or with ``terms`` of the so many
+    shared ones that say most about it, and is answered exactly.  Returns ``query_id``, ``rank`` from 1, the found row's id as
     ``match_id``, and ``score``; documents of equal scores rank by id.  Rows without an id are
-    left out, repeated rows are found each, and a text without words, or without a word
-    that another document has, finds nothing.
+    left out, repeated rows are found each, and a text without words finds nothing.
 
-    Queries are put to all documents in blocks of about ``block``, so what the executors
-    receive at once does not grow with the table.
+    Queries are put to all documents in blocks of about ``block``, fewer if they are long,
+    so what the executors receive at once does not grow with the table.
     """
     indexed = stored(spark, document_terms(documents, id_column, text), "ranked_search")
     size, total = indexed.agg(F.count("*"), F.sum("length")).first()
     average = max(1.0, (total or 0) / max(1, size))
     asked = stored(spark, query_terms(indexed, chosen, size, average, terms), "ranked_search")
-    blocks = math.ceil(asked.select("query").distinct().count() / block) or 1
+    pairs, distinct = asked.agg(F.count("*"), F.count_distinct("query")).first()
+    blocks = math.ceil(max(distinct / block, pairs / BLOCK_TERMS)) or 1
     found = None
     for number in range(blocks):
-        rows = asked.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == number).toPandas()
-        known, places = np.unique(rows["term"].to_numpy(np.int64), return_inverse=True)
+        rows = asked.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == number).toArrow()
+        known, places = np.unique(rows["term"].to_numpy(), return_inverse=True)
         weights = np.zeros(len(known))
-        weights[places] = rows["weight"].to_numpy(float)
-        queries: dict[int, list[int]] = {}
-        for query, place in zip(rows["query"].tolist(), places.tolist()):
-            queries.setdefault(query, []).append(place)
+        weights[places] = rows["weight"].to_numpy()
+        asked_by = rows["query"].to_numpy()
+        order = np.argsort(asked_by, kind="stable")
+        names, starts = np.unique(asked_by[order], return_index=True)
+        queries = dict(zip(names.tolist(), np.split(places[order].astype(np.int32), starts[1:])))
         shared = spark.sparkContext.broadcast((known, weights, queries))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -162,3 +162,24 @@ def test_search_matches_scoring_every_document(spark):
         got = found.get(query, {})
         assert [got[r][1] for r in sorted(got)] == pytest.approx([-s for s, _ in scores], abs=2e-4)
     assert ranked_search.search_similar(spark, empty_documents(spark), F.col("id") % 5 == 0).count() == 0
+
+
+def test_search_asks_with_every_term(spark):
+    """Forty words of little weight outvote the twenty rare ones that the first text repeats."""
+    common, rare = [f"c{i}" for i in range(40)], [f"r{i}" for i in range(20)]
+    texts = [" ".join(common + 3 * rare), " ".join(common), " ".join(rare[:12]), *(" ".join(common[i::4]) for i in range(4)), "own words only"]
+    table = odd_documents(spark, texts)
+    bags = [(i, Counter(words_of(t.encode()))) for i, t in [*enumerate(texts), *enumerate(texts[:2])]]
+    average = sum(sum(bag.values()) for _, bag in bags) / len(bags)
+    df = Counter(w for _, bag in bags for w in bag)
+
+    def score(query, bag):
+        norm = 1.2 * (0.25 + 0.75 * sum(bag.values()) / average)
+        return sum(2.2 * math.log1p((len(bags) - df[w] + 0.5) / (df[w] + 0.5)) * bag[w] / (bag[w] + norm) for w in query if w in bag)
+
+    found = {}
+    for r in ranked_search.search_similar(spark, table, F.col("id") % 7 == 0, k=5).orderBy("rank").collect():
+        found.setdefault(r["query_id"], []).append((r["match_id"], pytest.approx(r["score"], abs=2e-4)))
+    for query in (0, 7):
+        wanted = sorted(((-score(bags[query][1], bag), i) for i, bag in bags if any(w in bag for w in bags[query][1])))[:5]
+        assert [(i, -s) for s, i in wanted] == found[query]
