@@ -56,6 +56,26 @@ def test_licenses(spark):
     assert license_scan.find_licenses(spark, empty_documents(spark)).count() == 0
 
 
+def test_wrapped_license_texts(spark):
+    import textwrap
+
+    def wrapped(*starts, mark=""):
+        found = [next(t for _, _, t in license_scan.TEXTS if t.startswith(s)) for s in starts]
+        return f"\n{mark}\n".join(textwrap.fill(t, 70, initial_indent=mark, subsequent_indent=mark) for t in found)
+
+    gpl = wrapped("This program is free", "This program is distributed", "You should have", mark="# ")
+    wanted = {
+        "Some words\n\n" + wrapped("Permission is hereby", "The above copyright", "THE SOFTWARE IS"): "mit",
+        gpl: "gpl-3.0",
+        gpl.replace("version 3", "version 2"): "unknown",
+        wrapped("Redistribution and use", "Redistributions of", "Redistributions in", "Neither the name", "THIS SOFTWARE IS"): "bsd",
+        wrapped("Licensed under the Apache", "http://www.apache", "Unless required", mark=" * "): "apache-2.0",
+        "The version of this work that he has is new and free and was " * 4 + "Released under the MIT License.": "mit",
+    }
+    rows = license_scan.find_licenses(spark, odd_documents(spark, list(wanted))).collect()
+    assert {r["text"]: r["licenses"] for r in rows} == wanted
+
+
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
