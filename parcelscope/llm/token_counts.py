@@ -21,10 +21,11 @@ MARK = "▁"  # stands for the space before a word
 
 
 def read_pieces(path: str) -> dict[str, float]:
-    """Log-probabilities of the normal pieces of a sentencepiece model, by Zipf's law.
+    """Assumed log-probabilities of the normal pieces of a sentencepiece model, by Zipf's law.
 
-    The vocabulary lists pieces by how common they are, so the piece at rank r gets a
-    probability in proportion to 1 / (r + 2.7).
+    A byte-pair vocabulary stores no probabilities.  It lists merged pieces roughly by how
+    common they are, so the piece at rank r gets a probability in proportion to
+    1 / (r + 2.7); single characters come last and count as rare, however common they are.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     normal = [
