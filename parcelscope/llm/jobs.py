@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm import decontaminate, language_id, license_scan, near_duplicates, packing, ranked_search, secret_scan, token_counts, url_rules
+from parcelscope.llm import decontaminate, language_id, license_scan, near_duplicates, packing, ranked_search, repeated_passages, secret_scan, token_counts, url_rules
 
 URL_RULES = """
 SELECT * FROM VALUES
@@ -87,3 +87,15 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents most like every twentieth document, among all documents."""
     return ranked_search.search_similar(spark, table(spark, tables_dir, "documents"), F.col("id") % 20 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages of 400 bytes that occur again are removed."""
+    left = repeated_passages.remove_repeated(spark, table(spark, tables_dir, "documents"), length=400, keep=["doc_id"])
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.floor(F.size("removed") / 2).alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
