@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -241,10 +241,24 @@ def sorted_strings(strings: DataFrame, length: int) -> DataFrame:
     return strings.select("anchor", "content", "copies", "text").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, FOUND)
 
 
+def joined_spans(spans: Column) -> Column:
+    """An array of stretches (first, n) with those that touch made one."""
+
+    def add(done: Column, span: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["first"].alias("first"), (span["first"] + span["n"] - last["first"]).alias("n"))
+        touches = F.coalesce(last["first"] + last["n"] == span["first"], F.lit(False))
+        return F.when(touches, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(span)))
+
+    return F.aggregate(F.array_sort(spans), F.array().cast("array<struct<first:int,n:int>>"), add)
+
+
 def repeated_starts(spark: SparkSession, texts: DataFrame, length: int, grams: list[int]) -> DataFrame:
-    """Stretches (key, first, n) of the starts in ``texts`` (key, copies, text) that are repeated."""
+    """Stretches of the starts in ``texts`` (key, copies, text) that are repeated: (key,
+    spans), with one row for each piece that has any."""
     pieces = stored(spark, cut(texts, grams[0], length), "repeated_passages")
-    again = pieces.groupBy("anchor").agg(F.sum("copies").alias("all")).where("all > 1").select("anchor")
+    # What is joined is stored first, so that Spark can split the rows of a frequent anchor.
+    again = stored(spark, pieces.groupBy("anchor").agg(F.sum("copies").alias("all")).where("all > 1").select("anchor"), "repeated_passages")
     pieces = stored(spark, pieces.join(again, "anchor").select(pieces.columns), "repeated_passages")
     distinct = pieces.groupBy("anchor", "content").agg(F.sum("copies").alias("copies"), F.min(F.struct("key", "at", "starts")).alias("one"))
     wanted = distinct.groupBy("one.key").agg(F.collect_list(F.struct("one.at", "one.starts", "anchor", "content", "copies")).alias("cuts"))
@@ -257,10 +271,12 @@ def repeated_starts(spark: SparkSession, texts: DataFrame, length: int, grams: l
         dense = stored(spark, strings.join(crowded, "anchor", "left_semi").select(F.col("content").alias("key"), "copies", "text"), "repeated_passages")
         if not dense.isEmpty():
             finer = repeated_starts(spark, dense, length, grams[1:])
-            found = found.union(finer.select(F.col("key").alias("content"), "first", "n"))
+            found = found.union(finer.select(F.col("key").alias("content"), F.explode("spans").alias("span")).select("content", "span.*"))
     else:
         found = sorted_strings(strings, length)
-    return pieces.join(found, "content").select("key", (F.col("at") + F.col("first")).alias("first"), "n")
+    spans = stored(spark, found.groupBy("content").agg(joined_spans(F.collect_list(F.struct("first", "n"))).alias("spans")), "repeated_passages")
+    moved = F.transform("spans", lambda span: F.struct((span["first"] + F.col("at")).alias("first"), span["n"].alias("n")))
+    return pieces.join(spans, "content").select("key", moved.alias("spans"))
 
 
 def remove_repeated(
@@ -281,8 +297,8 @@ def remove_repeated(
     key = F.unhex(F.md5(F.concat(F.coalesce(column(id_column).cast("string"), F.lit("")).cast("binary"), F.lit(b"\0"), body)))
     texts = documents.select(key.alias("key"), F.lit(1).cast("long").alias("copies"), body.alias("text"))
     found = repeated_starts(spark, texts.where(F.length("text") >= length), length, [length // 6, length * 3 // 4, length])
-    spans = found.groupBy("key").agg(F.collect_list(F.struct("first", "n")).alias("found"))
-    spans = spans.select("key", F.transform("found", lambda s: s["first"]).alias("first"), F.transform("found", lambda s: s["n"]).alias("n"))
+    spans = found.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    spans = spans.select("key", F.col("spans.first"), F.col("spans.n"))
     source = documents.select(*(column(c) for c in names), key.alias("passage_key"), body.alias("passage_text"))
     source = source.join(spans, source["passage_key"] == spans["key"], "left").drop("key", "passage_key")
 
