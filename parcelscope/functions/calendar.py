@@ -27,6 +27,11 @@ def iso_week(date) -> Column:
     return F.weekofyear(_col(date)).cast("int")
 
 
+def monday(date) -> Column:
+    """The Monday on which the ISO week of a date begins."""
+    return F.date_sub(_col(date), F.weekday(_col(date)))
+
+
 def utc_day(ts) -> Column:
     """UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -97,20 +97,24 @@ def curated_deliveries(keyed_current: DataFrame) -> DataFrame:
     return good.withColumn("week", iso_week("date")).select(*REPORT_COLUMNS)
 
 
-def apply_outcome_rules(raw_outcomes: DataFrame) -> DataFrame:
+OUTCOME_INPUTS = ("delivery_id", "is_defect", "defect_type", "on_time", "base_cost", "redeliver_cost")
+
+
+def apply_outcome_rules(raw_outcomes: DataFrame, latest: bool = False) -> DataFrame:
     """Delivery outcomes from the latest raw report of each delivery by the
     network's rules: a defect is never on time and keeps its key-formed type and
     cost; a clean delivery has no type and no redelivery cost.  The total is base
     plus redelivery before rounding; each cost is then rounded to cents, halves to
-    even."""
-    latest = latest_versions(
-        raw_outcomes, ["is_defect", "defect_type", "on_time", "base_cost", "redeliver_cost"], version="reported_at"
-    )
+    even.  With ``latest`` the input has one report per delivery already, and its other
+    columns are kept."""
+    outcomes, others = raw_outcomes, [c for c in raw_outcomes.columns if c not in OUTCOME_INPUTS]
+    if not latest:
+        outcomes, others = latest_versions(raw_outcomes, OUTCOME_INPUTS[1:], version="reported_at"), []
     defect = F.coalesce(F.col("is_defect"), F.lit(False))
     redeliver = F.when(defect, F.col("redeliver_cost")).otherwise(F.lit(0.0))
     total = F.col("base_cost") + redeliver
-    return latest.select(
-        "delivery_id",
+    return outcomes.select(
+        "delivery_id", *others,
         defect.cast("int").alias("is_defect"),
         F.when(defect, key_form("defect_type")).alias("defect_type"),
         F.when(defect, F.lit(0)).otherwise(F.coalesce(F.col("on_time"), F.lit(False)).cast("int")).alias("on_time"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions.keys import key_form, key_form_sql
-from parcelscope.functions.numeric import exact_sum, safe_div, sql_exact_sum
+from parcelscope.functions.numeric import exact_sum, rint_round, safe_div, sql_exact_sum
 from parcelscope.operators.current import KEYED_CURRENT_SQL
 from parcelscope.operators.lookups import broadcast_if_small, keyed_lookup
 from parcelscope.operators.network import hour_band
@@ -136,6 +136,51 @@ def fit_risk_factors(current: DataFrame, max_iter: int = 100, tol: float = 1e-12
     return current.sparkSession.createDataFrame(rows, result.schema)
 
 
+PUBLISHED_BANDS = {"midday": 1.5, "evening": 1.4, "other": 1.0}
+
+
+def refreshed_factors(factors: DataFrame, carrier_rates: DataFrame, zone_multipliers: DataFrame) -> DataFrame:
+    """Published risk values beside those refitted to observed defects: ``kind``, ``key``,
+    ``current_value``, ``new_value`` and their ``ratio``.
+
+    ``factors`` come from ``fit_risk_factors``, which leaves their scale free.  Here the
+    'other' hour band gets 1, and zones keep the mean level of their published values,
+    weighted by deliveries, so that a refresh moves values for what was observed and not
+    for a change of scale.  Where defects do not allow that, the scale stays as fitted.
+    Keys without deliveries keep their value, and unpublished ones have no current one.
+    """
+    spark = factors.sparkSession
+    bands = spark.createDataFrame([("band", k, v) for k, v in PUBLISHED_BANDS.items()], "kind string, key string, current_value double")
+    published = bands.unionByName(
+        keyed_lookup(carrier_rates, "carrier", "base_rate").toDF("key", "current_value").withColumn("kind", F.lit("carrier"))
+    ).unionByName(keyed_lookup(zone_multipliers, "zone", "multiplier").toDF("key", "current_value").withColumn("kind", F.lit("zone")))
+    both = factors.join(published, ["kind", "key"], "full")
+    everything = Window.partitionBy()
+    zone = (F.col("kind") == "zone") & F.col("current_value").isNotNull()
+    level = safe_div(
+        F.sum(F.when(zone, F.col("current_value") * F.col("deliveries"))).over(everything),
+        F.sum(F.when(zone, F.col("factor") * F.col("deliveries"))).over(everything),
+    )
+    other = F.max(F.when((F.col("kind") == "band") & (F.col("key") == "other"), F.col("factor"))).over(everything)
+    scaled = both.withColumn("zone_scale", F.coalesce(F.nullif(level, F.lit(0.0)), F.lit(1.0)))
+    scaled = scaled.withColumn("band_scale", safe_div(F.lit(1.0), F.coalesce(F.nullif(other, F.lit(0.0)), F.lit(1.0))))
+    scale = (
+        F.when(F.col("kind") == "zone", F.col("zone_scale")).when(F.col("kind") == "band", F.col("band_scale"))
+        .otherwise(safe_div(F.lit(1.0), F.col("zone_scale") * F.col("band_scale")))
+    )
+    return scaled.select(
+        "kind", "key", "current_value", F.coalesce(F.col("factor") * scale, F.col("current_value")).alias("new_value")
+    ).withColumn("ratio", safe_div("new_value", "current_value"))
+
+
+def refreshed_lookup(refreshed: DataFrame, published: DataFrame, key: str, value: str, places: int) -> DataFrame:
+    """The lookup ``published`` with its new values from ``refreshed``, rounded to
+    ``places``.  Keys keep their published spelling; added ones get capitals."""
+    spelled = published.select(key_form(key).alias("key"), F.col(key).alias("spelling")).where("key IS NOT NULL")
+    new = refreshed.where(F.col("kind") == key).join(spelled.groupBy("key").agg(F.min("spelling").alias("spelling")), "key", "left")
+    return new.select(F.coalesce("spelling", F.initcap("key")).alias(key), rint_round("new_value", places).alias(value))
+
+
 def _log_factors(cells: DataFrame, kinds: tuple[str, ...], max_iter: int, tol: float) -> list[tuple[str, str, float]]:
     """(kind, key, log factor) from a Poisson fit over the cells; a kind with a single
     key has nothing to tell apart and gets log factor 0.  No cells give no factors."""

@@ -15,8 +15,10 @@ from parcelscope.operators import (
     filters,
     network,
     quality,
+    reallocation,
     risk,
     segments,
+    settlement,
     trends,
 )
 from parcelscope.plans.inputs import (
@@ -261,6 +263,26 @@ def reallocation_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experiments.reallocation_targets(_segments(spark, tables_dir))
 
 
+def network_reallocation_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The volumes per segment with which the network expects the fewest defects."""
+    return reallocation.network_reallocation_plan(_segments(spark, tables_dir))
+
+
+def matched_reallocation_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per segment, the defects to expect had other carriers made the same deliveries."""
+    return reallocation.matched_reallocation_effect(current(spark, tables_dir, ["carrier", "zone", "hour", "delivery_type", "is_defect"]))
+
+
+def defect_rate_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each week's change in the defect rate, by segment and by volume or own rate."""
+    return reallocation.defect_rate_drivers(current(spark, tables_dir, ["date", "carrier", "zone", "is_defect"]))
+
+
+def defect_reporting_maturity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each week's defects were known so many days after delivery."""
+    return settlement.defect_reporting_maturity(reports(spark, tables_dir))
+
+
 def ab_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Control and treatment arms, half of every segment."""
     return experiments.ab_split(current(spark, tables_dir, ["carrier", "zone", "is_defect"]))
