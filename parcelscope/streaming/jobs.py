@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelscope.functions.calendar import MICROS_PER_DAY, date_start_micros, utc_hour_start
+from parcelscope.functions.calendar import MICROS_PER_DAY, date_start_micros, utc_day, utc_hour_start
 from parcelscope.functions.numeric import exact_sum0, pct
-from parcelscope.operators.current import latest_versions, with_key_forms
+from parcelscope.operators.current import with_key_forms
 from parcelscope.operators.network import network_kpis
 from parcelscope.schema import REPORT_COLUMNS, REPORT_SCHEMA
 from parcelscope.session import run_folder
@@ -46,16 +46,6 @@ _ALERTS_SCHEMA = T.StructType([
 ])
 
 
-def _latest_merge(columns):
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch.select("delivery_id", "updated_at", *columns)
-        if previous is not None:
-            rows = previous.unionByName(rows)
-        return latest_versions(rows, columns).select("delivery_id", "updated_at", *columns)
-
-    return merge
-
-
 def _schema(columns) -> T.StructType:
     by_name = {f.name: f for f in REPORT_SCHEMA.fields}
     return T.StructType([by_name["delivery_id"], by_name["updated_at"], *[by_name[c] for c in columns]])
@@ -78,8 +68,7 @@ def stream_ingest(
 ) -> DataFrame:
     """Keep each delivery's latest version, all 14 columns as stored, in the sink
     table ``out/table``; late rows count however late they are."""
-    columns = list(REPORT_COLUMNS[1:-1])
-    sink = SnapshotSink(out, _latest_merge(columns), _schema(columns))
+    sink = SnapshotSink(out, REPORT_SCHEMA)
     _run(spark, source_dir, out, sink, file_glob, max_files_per_trigger)
     return sink.table(spark).select(*REPORT_COLUMNS)
 
@@ -89,7 +78,7 @@ def stream_ingest_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Network KPIs
-_KPI_COLUMNS = ["is_defect", "on_time", "total_cost", "redeliver_cost"]
+_KPI_COLUMNS = ["date", "is_defect", "on_time", "total_cost", "redeliver_cost"]
 
 
 def stream_kpis(
@@ -98,8 +87,7 @@ def stream_kpis(
     """Headline KPIs over each delivery's latest version received so far, written
     after every micro-batch to ``out/kpis``; returns the latest."""
     sink = SnapshotSink(
-        out, _latest_merge(_KPI_COLUMNS), _schema(_KPI_COLUMNS),
-        results={"kpis": lambda table, batch, previous, batch_id: network_kpis(table)},
+        out, _schema(_KPI_COLUMNS), results={"kpis": lambda table, batch, version: network_kpis(table)},
     )
     _run(spark, source_dir, out, sink, file_glob, max_files_per_trigger)
     return sink.result(spark, "kpis")
@@ -183,49 +171,46 @@ def stream_windows(
     reports included; ``out/watermark`` keeps it per micro-batch."""
     accepted = is_accepted(lateness_days)
 
-    def merge(previous, batch):
-        return _latest_merge(_WINDOW_COLUMNS)(previous, batch.where(accepted))
-
     marks = {}
 
-    def watermarks(batch, batch_id):
+    def watermarks(batch, version):
         # The latest updated_at received up to and including this micro-batch,
         # late reports included, kept as a one-row snapshot per batch so the next
         # batch knows which days were already final.
-        if batch_id not in marks:
+        if version not in marks:
             marks.clear()
             before = None
-            if batch_id > 0:
-                row = read_snapshot(batch.sparkSession, f"{out}/watermark", batch_id - 1, _WATERMARK_SCHEMA).first()
+            if version > 0:
+                row = read_snapshot(batch.sparkSession, f"{out}/watermark", version - 1, _WATERMARK_SCHEMA).first()
                 before = None if row is None else row.watermark
             seen = [m for m in (before, _max_seen(batch.select("updated_at"))) if m is not None]
-            marks[batch_id] = (max(seen) if seen else None, before)
-        return marks[batch_id]
+            marks[version] = (max(seen) if seen else None, before)
+        return marks[version]
 
-    def watermark_row(table, batch, previous, batch_id):
-        now, _ = watermarks(batch, batch_id)
+    def watermark_row(table, batch, version):
+        now, _ = watermarks(batch, version)
         return batch.sparkSession.createDataFrame([(now,)], _WATERMARK_SCHEMA)
 
-    def windows_now(batch_id):
+    def windows_now(version):
         # Written first in each micro-batch; the alert and final views read it.
-        return read_snapshot(spark, f"{out}/windows", batch_id, _WINDOWS_SCHEMA)
+        return read_snapshot(spark, f"{out}/windows", version, _WINDOWS_SCHEMA)
 
-    def all_windows(table, batch, previous, batch_id):
-        watermark, _ = watermarks(batch, batch_id)
+    def all_windows(table, batch, version):
+        watermark, _ = watermarks(batch, version)
         return daily_segment_windows(table).withColumn("final", _window_final(watermark, lateness_days))
 
-    def alerts(table, batch, previous, batch_id):
-        watermark, _ = watermarks(batch, batch_id)
-        rows = alerts_from_windows(windows_now(batch_id).drop("final"), factor, min_deliveries)
+    def alerts(table, batch, version):
+        watermark, _ = watermarks(batch, version)
+        rows = alerts_from_windows(windows_now(version).drop("final"), factor, min_deliveries)
         return rows.withColumn("final", _window_final(watermark, lateness_days))
 
     def newly_final(name):
-        def build(table, batch, previous, batch_id):
+        def build(table, batch, version):
             schema = _ALERTS_SCHEMA if name == "alerts" else _WINDOWS_SCHEMA
-            rows = read_snapshot(spark, f"{out}/{name}", batch_id, schema).where("final").drop("final")
-            if batch_id == 0:
+            rows = read_snapshot(spark, f"{out}/{name}", version, schema).where("final").drop("final")
+            if version == 0:
                 return rows
-            emitted = read_snapshot(spark, f"{out}/{name}", batch_id - 1, schema).where("final").drop("final")
+            emitted = read_snapshot(spark, f"{out}/{name}", version - 1, schema).where("final").drop("final")
             changed = rows.subtract(emitted)
             if name == "alerts":
                 return changed
@@ -237,7 +222,8 @@ def stream_windows(
         return build
 
     sink = SnapshotSink(
-        out, merge, _schema(_WINDOW_COLUMNS),
+        out, _schema(_WINDOW_COLUMNS),
+        prepare=lambda batch: batch.where(accepted),
         results={
             "watermark": watermark_row,
             "windows": all_windows,
@@ -262,14 +248,7 @@ def stream_segment_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Arrivals per hour
-_ARRIVAL_COLUMNS = ["carrier", "is_defect"]
-
-
-def _distinct_reports(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    rows = batch.select("delivery_id", "updated_at", *_ARRIVAL_COLUMNS)
-    if previous is not None:
-        rows = previous.unionByName(rows)
-    return rows.dropDuplicates(["delivery_id", "updated_at"])
+_ARRIVAL_COLUMNS = ["date", "carrier", "is_defect"]
 
 
 def arrivals_by_hour(table: DataFrame) -> DataFrame:
@@ -285,11 +264,13 @@ def arrivals_by_hour(table: DataFrame) -> DataFrame:
 def stream_arrivals(
     spark: SparkSession, source_dir: str, out: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Distinct reports received so far in ``out/table``; arrivals per hour and
-    carrier after every micro-batch in ``out/arrivals``."""
+    """Distinct reports received so far in ``out/table``, by day of arrival; arrivals per
+    hour and carrier after every micro-batch in ``out/arrivals``."""
     sink = SnapshotSink(
-        out, _distinct_reports, _schema(_ARRIVAL_COLUMNS),
-        results={"arrivals": lambda table, batch, previous, batch_id: arrivals_by_hour(table)},
+        out, _schema(_ARRIVAL_COLUMNS),
+        prepare=lambda batch: batch.withColumn("date", utc_day("updated_at")),
+        results={"arrivals": lambda table, batch, version: arrivals_by_hour(table)},
+        keys=("delivery_id", "updated_at"),
     )
     _run(spark, source_dir, out, sink, file_glob, max_files_per_trigger)
     return sink.result(spark, "arrivals")

@@ -9,64 +9,60 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from parcelscope.plans.snapshots import latest_version, read_latest, read_snapshot, set_latest, snapshot_path, write_snapshot
+from parcelscope.plans.incremental import KEYS, merge_reports
+from parcelscope.plans.snapshots import latest_days, latest_version, mark_days, read_days, snapshot_path
 from parcelscope.schema import REPORT_SCHEMA
 
-Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
+Result = Callable[[DataFrame, DataFrame, int], DataFrame]
 
 
 class SnapshotSink:
     """Merge each micro-batch into the table ``<root>/table`` and write results.
 
-    ``merge(previous, batch)`` returns the new table (``previous`` is None before
-    the first batch).  ``results`` map a name to a function of (table, batch,
-    previous table, batch id) giving a DataFrame written as a ``<root>/<name>``
-    snapshot, in the order given; ``side``
-    outputs map a name to a function of the raw micro-batch whose rows are written
-    to ``<root>/<name>/run=<checkpoint>/batch=<id>``.  Every micro-batch is merged into
-    the newest stored table, also when the stream starts over with a new checkpoint;
-    results get the number of the new snapshot, whose previous one is a number lower.
-    A merge must therefore change nothing when a batch comes again.
+    The table has one row, the latest, for each of the ``keys``.  It is kept by ``date``,
+    and a micro-batch rewrites only the dates that its reports change.  ``prepare`` makes
+    the table's columns from a micro-batch, all reports or those that count.  ``results``
+    map a name to a function of (table, batch, version) giving a DataFrame written as a
+    ``<root>/<name>`` snapshot, in the order given; ``side`` outputs map a name to a
+    function of the raw micro-batch whose rows are written to
+    ``<root>/<name>/run=<checkpoint>/batch=<id>``.  Every micro-batch is merged into the
+    newest stored table, also when the stream starts over with a new checkpoint, and gets
+    the next version.  A batch that comes again changes nothing in the table.
     """
 
     def __init__(
         self,
         root: str,
-        merge: Merge,
         table_schema: T.StructType,
-        results: dict[str, Callable[[DataFrame, DataFrame, DataFrame | None, int], DataFrame]] | None = None,
+        prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        results: dict[str, Result] | None = None,
         side: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+        keys: tuple[str, ...] = KEYS,
     ):
         self.root = root.rstrip("/")
-        self.merge = merge
-        self.table_schema = table_schema
-        self.results = results or {}
-        self.side = side or {}
+        self.table_schema, self.prepare, self.keys = table_schema, prepare, keys
+        self.results, self.side = results or {}, side or {}
         self.run = "0"
 
-    @property
-    def table_root(self) -> str:
-        return f"{self.root}/table"
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        last = latest_version(spark, self.table_root)
-        previous = None if last is None else read_snapshot(spark, self.table_root, last, self.table_schema)
-        version = 0 if last is None else last + 1
+        last, held = latest_days(spark, self.root)
+        version = last + 1
         for name, fn in self.side.items():
             fn(batch).write.mode("overwrite").parquet(f"{self.root}/{name}/run={self.run}/batch={batch_id:08d}")
-        write_snapshot(self.merge(previous, batch), self.table_root, version, point=False)
-        table = read_snapshot(spark, self.table_root, version, self.table_schema)
+        held = merge_reports(spark, self.root, version, held, self.prepare(batch), self.table_schema, self.keys)
+        table = read_days(spark, f"{self.root}/table", held, self.table_schema)
         for name, fn in self.results.items():
-            write_snapshot(fn(table, batch, previous, version), f"{self.root}/{name}", version, point=False)
-        # One pointer marks the batch done: the table and every result share it.
-        set_latest(spark, self.table_root, version)
+            fn(table, batch, version).write.mode("overwrite").parquet(snapshot_path(f"{self.root}/{name}", version))
+        # One mark completes the batch: the table and every result share it.
+        mark_days(spark, self.root, version, held)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        return read_latest(spark, self.table_root, self.table_schema)
+        _, held = latest_days(spark, self.root)
+        return read_days(spark, f"{self.root}/table", held, self.table_schema)
 
     def result(self, spark: SparkSession, name: str) -> DataFrame:
-        version = latest_version(spark, self.table_root)
+        version = latest_version(spark, self.root)
         if version is None:
             raise ValueError(f"no micro-batch has produced {name} yet")
         return spark.read.parquet(snapshot_path(f"{self.root}/{name}", version))

@@ -38,13 +38,14 @@ def test_factors_with_few_defects(spark, defects, factors):
 
 
 def test_stored_table_without_marks_is_an_error(spark, scratch_dir):
-    root = f"{scratch_dir}/t"
-    assert snapshots.latest_version(spark, root) is None
-    snapshots.write_snapshot(spark.range(3), root, 0, point=False)
-    assert snapshots.latest_version(spark, root) is None  # a first write that was interrupted
-    snapshots.write_snapshot(spark.range(3), root, 0)
-    snapshots.write_snapshot(spark.range(4), root, 1, point=False)
-    assert snapshots.latest_version(spark, root) == 0
-    snapshots.write_snapshot(spark.range(4), f"{scratch_dir}/lost", 1, point=False)
+    root, rows = f"{scratch_dir}/t", spark.range(3).selectExpr("id", "DATE'2025-11-03' AS date")
+    assert snapshots.latest_days(spark, root) == (-1, {})
+    snapshots.write_days(rows, f"{root}/table", 0, rows=3)
+    assert snapshots.latest_days(spark, root) == (-1, {})  # a first write that was interrupted
+    held = {"2025-11-03": snapshots.Day(0, 3)}
+    snapshots.mark_days(spark, root, 0, held)
+    snapshots.write_days(rows, f"{root}/table", 1, rows=3)
+    assert snapshots.latest_days(spark, root) == (0, held)
+    snapshots.write_days(rows, f"{scratch_dir}/lost/table", 1, rows=3)
     with pytest.raises(ValueError):
-        snapshots.latest_version(spark, f"{scratch_dir}/lost")
+        snapshots.latest_days(spark, f"{scratch_dir}/lost")

@@ -104,7 +104,7 @@ def test_last_emitted_row_of_a_final_day_is_current(spark, scratch_dir):
     # later report has closed the day, one that was recorded in time but comes out of order
     # and one that moves the first delivery to another carrier.
     files = [[_row(1, 3)], [_row(2, 6, hour=0)], [_row(3, 6, hour=0)], [_row(9, 9, date=dt.date(2025, 11, 8))],
-             [_row(4, 5, defect=1)], [_row(1, 5, carrier="Carrier B"), *[_row(i, 5, carrier="Carrier B") for i in (2, 3, 4)]]]
+             [_row(4, 5, defect=1)], [_row(1, 5, carrier="Carrier B"), *[_row(i, 5, carrier="Carrier B", minute=1) for i in (2, 3, 4)]]]
     for i, rows in enumerate(files):
         spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.parquet(os.path.join(feed, f"part-{i}"))
         windows = jobs.stream_windows(spark, feed + "/*", out)
@@ -131,9 +131,24 @@ def test_streams_read_one_file_and_many(spark, scratch_dir, sf001, job):
 
 def test_new_checkpoint_keeps_the_stored_table(spark, scratch_dir):
     feed, out = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "sink")
-    columns = list(REPORT_COLUMNS[1:-1])
     for i in (0, 2):
-        store = sink.SnapshotSink(out, jobs._latest_merge(columns), jobs._schema(columns))
+        store = sink.SnapshotSink(out, REPORT_SCHEMA)
         _write_feed(spark, f"{feed}{i}", [i], "a")
         sink.run_available(sink.read_feed(spark, f"{feed}{i}/*"), store, checkpoint=f"{scratch_dir}/checkpoint{i}")
     assert {r.delivery_id for r in store.table(spark).collect()} == {1, 2, 3, 4}
+
+
+def test_micro_batch_rewrites_only_its_dates(spark, scratch_dir):
+    """Files of dates that a micro-batch leaves alone stay the ones written before."""
+    feed, out = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "sink")
+
+    def files(date):
+        stored = sink.SnapshotSink(out, REPORT_SCHEMA).table(spark)
+        return {r[0] for r in stored.where(f"date = DATE'{date}'").selectExpr("input_file_name()").distinct().collect()}
+
+    _write_feed(spark, feed, [0, 1], "a")
+    jobs.stream_ingest(spark, feed + "/*", out)
+    third, fourth = files("2025-11-03"), files("2025-11-04")
+    _write_feed(spark, feed, [2], "a")
+    jobs.stream_ingest(spark, feed + "/*", out)
+    assert files("2025-11-03") == third and files("2025-11-04").isdisjoint(fourth)
