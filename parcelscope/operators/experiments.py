@@ -6,10 +6,11 @@ the cost tied to the removed defects, and the top-k projection assumes a
 ``reduction`` share of each worst segment's rate and cost.
 
 ``ab_split`` draws an exact, repeatable control arm of rint(n * fraction) rows in
-every segment.  Ranking all rows of a segment in one window would put a large
-segment in one task, so rows are first spread over hash buckets: a small table of
-per-(segment, bucket) counts gives each bucket's offset within its segment, and
-rows are ranked only inside their own bucket.
+every segment.  Ranking all rows of a segment would shuffle every delivery and put a
+large segment in one task, so the place where the control arm ends is looked for
+instead: counts per hash bucket tell the one bucket of each segment that it falls
+into, and only the rows of that bucket are ranked.  Every delivery is then compared
+with its segment's last control row.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from parcelscope.functions.numeric import exact_mean, pct, rint_round, sql_exact_sum, sql_rint
 from parcelscope.operators.current import KEYED_CURRENT_SQL
 from parcelscope.operators.filters import filter_segment
+from parcelscope.operators.lookups import fetched_if_small
 from parcelscope.operators.segments import SEGMENT_STATS_SQL, key_order
 
 
@@ -165,36 +167,36 @@ def ab_split(
     control: those ranked first by a 64-bit hash of (seed, delivery_id), then by
     delivery_id.  A row's arm depends only on the seed, its id and its segment's
     rows, never on partitioning.  The hash's top ``bucket_bits`` bits split each
-    segment into ordered buckets so no task ranks more than one bucket.  Columns
-    named in ``carry`` are passed through.
+    segment into ordered buckets, of which one is ranked.  Columns named in ``carry``
+    are passed through.
+
+    ``current`` is read three times, so a table that is costly to make is better stored
+    first.
     """
     keys = list(keys)
     h = F.xxhash64(F.lit(seed), F.col("delivery_id"))
     carry = [c for c in carry if c not in ("delivery_id", "is_defect", *keys)]
-    rows = current.select(
-        "delivery_id", *keys, "is_defect", *carry, h.alias("_h"), F.shiftright(h, 64 - bucket_bits).alias("_b")
-    )
-    counts = rows.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_nb"))
-    seg_w = Window.partitionBy(*keys)
-    offsets = counts.select(
-        *[F.col(k).alias(f"_seg_{k}") for k in keys],
-        F.col("_b").alias("_ob"),
-        F.coalesce(
-            F.sum("_nb").over(seg_w.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-        F.rint(F.sum("_nb").over(seg_w) * F.lit(fraction)).cast("long").alias("_k"),
-    )
-    cond = [F.col(k).eqNullSafe(F.col(f"_seg_{k}")) for k in keys] + [F.col("_b") == F.col("_ob")]
-    joined = rows.join(offsets, cond, "inner").select(
-        "delivery_id", *keys, "is_defect", *carry, "_h", "_b", "_before", "_k"
+    rows = current.select("delivery_id", *keys, "is_defect", *carry, h.alias("_h"))
+    bucket = F.shiftright("_h", 64 - bucket_bits)
+
+    def of_segment(table: DataFrame) -> list:
+        return [F.col(k).eqNullSafe(table[f"_seg_{k}"]) for k in keys]
+
+    counts = rows.groupBy(*[F.col(k).alias(f"_seg_{k}") for k in keys], bucket.alias("_end")).agg(F.count(F.lit(1)).alias("_n"))
+    segment = Window.partitionBy(*[f"_seg_{k}" for k in keys])
+    control = F.rint(F.sum("_n").over(segment) * F.lit(fraction)).cast("long")
+    left = control - F.coalesce(F.sum("_n").over(segment.orderBy("_end").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ends = fetched_if_small(counts.withColumn("_left", left).where("_left BETWEEN 1 AND _n").drop("_n"))
+    inside = rows.select(*keys, "delivery_id", "_h").join(ends, [*of_segment(ends), bucket == F.col("_end")])
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_h", "delivery_id"))
+    last = inside.withColumn("_place", place).where("_place = _left").select(
+        *[F.col(k).alias(f"_seg_{k}") for k in keys], F.struct("_h", "delivery_id").alias("_last")
     )
-    position = F.col("_before") + F.row_number().over(
-        Window.partitionBy(*keys, "_b").orderBy("_h", "delivery_id")
-    )
-    return joined.select(
-        "delivery_id", *keys, "is_defect",
-        F.when(position <= F.col("_k"), F.lit("control")).otherwise(F.lit("treatment")).alias("arm"),
-        *carry,
+    last = fetched_if_small(last)
+    # A segment whose control arm is empty has no last row, and all its rows are treated.
+    is_control = F.coalesce(F.struct("_h", "delivery_id") <= F.col("_last"), F.lit(False))
+    return rows.join(last, of_segment(last), "left").select(
+        "delivery_id", *keys, "is_defect", F.when(is_control, F.lit("control")).otherwise(F.lit("treatment")).alias("arm"), *carry
     )
 
 

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from parcelscope.functions.keys import key_form, key_form_py
 
 
-def _selected(column, names: Sequence[str] | None):
-    if names is None:
-        return F.lit(True)
+def _selected(column, names: Sequence[str]):
     wanted = sorted({k for k in (key_form_py(n) for n in names) if k is not None})
     if not wanted:
         return F.lit(False)
@@ -33,9 +31,10 @@ def filter_network(
     their values and returned unchanged.  Pass ``keyed=True`` when the columns
     already hold key forms.
     """
-    carrier = F.col("carrier") if keyed else key_form("carrier")
-    zone = F.col("zone") if keyed else key_form("zone")
-    return df.where(_selected(carrier, carriers) & _selected(zone, zones))
+    for column, names in (("carrier", carriers), ("zone", zones)):
+        if names is not None:
+            df = df.where(_selected(F.col(column) if keyed else key_form(column), names))
+    return df
 
 
 def filter_segment(df: DataFrame, carrier: str, zone: str, keyed: bool = False) -> DataFrame:

@@ -30,3 +30,10 @@ def keyed_lookup(df: DataFrame, key: str, value: str) -> DataFrame:
         .groupBy(key)
         .agg(F.max(value).alias(value))
     )
+
+
+def fetched_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The rows of ``df``, computed once and marked for a broadcast join, when there are at
+    most ``max_rows``; otherwise ``df`` itself, which Spark joins with a shuffle."""
+    rows = df.limit(max_rows + 1).collect()
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)) if len(rows) <= max_rows else df

@@ -14,16 +14,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.operators import cost, experiments, filters, network, risk, segments
-from parcelscope.plans.inputs import carrier_rates, current, zone_multipliers
+from parcelscope.plans.inputs import carrier_rates, current, stored, zone_multipliers
 from parcelscope.plans.sql import high_defect_screen
 from parcelscope.session import run_folder
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def dashboard_refresh(
     spark: SparkSession,
     tables_dir: str,
@@ -32,13 +27,15 @@ def dashboard_refresh(
     out: str | None = None,
     seg_table_zones: list[str] | None = None,
     max_parallel_jobs: int = 8,
+    experiment: tuple[str, str] = ("Carrier B", "Zone 02"),
 ) -> DataFrame:
     """Compute and write every dashboard result set for the selection; returns one
-    row per result set with its name, path and row count."""
+    row per result set with its name, path and row count.  ``experiment`` is the carrier
+    and zone to plan an experiment for; outside the selection it has no plan."""
     out = out or run_folder(spark, "dashboard_refresh")
-    everything = _stored(current(spark, tables_dir), f"{out}/_current")
+    everything = stored(current(spark, tables_dir), f"{out}/_current")
     selected = filters.filter_network(everything, carriers, zones, keyed=True)
-    seg = _stored(segments.segment_stats(selected), f"{out}/_segments")
+    seg = stored(segments.segment_stats(selected), f"{out}/_segments")
     scored = risk.score_defect_risk(
         selected.select("delivery_id", "carrier", "zone", "hour", "is_defect"),
         carrier_rates(spark, tables_dir), zone_multipliers(spark, tables_dir),
@@ -65,7 +62,7 @@ def dashboard_refresh(
         "executive_brief_facts": network.executive_brief_facts(selected),
         "risk_calibration": risk.risk_calibration(scored),
         # Experiment planner
-        "experiment_plan": experiments.experiment_plan(selected),
+        "experiment_plan": experiments.experiment_plan(selected, *experiment),
         "ab_readout": experiments.ab_readout(experiments.ab_split(selected)),
         "top_reallocations": experiments.top_reallocations(seg),
         "reallocation_summary": experiments.reallocation_summary(seg),

@@ -18,6 +18,7 @@ from parcelscope.operators import (
     reallocation,
     risk,
     segments,
+    selection,
     settlement,
     trends,
 )
@@ -27,8 +28,10 @@ from parcelscope.plans.inputs import (
     current,
     raw_outcomes,
     reports,
+    stored,
     zone_multipliers,
 )
+from parcelscope.session import run_folder
 
 
 def _segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,10 +76,17 @@ def quality_cost_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.quality_cost_segments(_segments(spark, tables_dir))
 
 
+# Selections
+def selection_report(spark: SparkSession, tables_dir: str, carriers=selection.CARRIERS, zones=selection.ZONES) -> DataFrame:
+    """All breakdowns for a choice of carriers and zones, against the selection's average."""
+    return selection.selection_report(current(spark, tables_dir, selection.COLUMNS), carriers, zones)
+
+
 # Network
 def network_kpis(spark: SparkSession, tables_dir: str, carriers=None, zones=None) -> DataFrame:
     """Headline KPIs for a carrier and zone selection (default: all)."""
-    cur = current(spark, tables_dir, ["carrier", "zone", "is_defect", "on_time", "total_cost", "redeliver_cost"])
+    keys = [k for k, chosen in (("carrier", carriers), ("zone", zones)) if chosen is not None]
+    cur = current(spark, tables_dir, [*keys, "is_defect", "on_time", "total_cost", "redeliver_cost"])
     return network.network_kpis(filters.filter_network(cur, carriers, zones, keyed=True))
 
 
@@ -283,20 +293,25 @@ def defect_reporting_maturity(spark: SparkSession, tables_dir: str) -> DataFrame
     return settlement.defect_reporting_maturity(reports(spark, tables_dir))
 
 
+def _split(spark: SparkSession, tables_dir: str, carry=()) -> DataFrame:
+    # Finding where the control arms end reads the deliveries more than once.
+    cur = current(spark, tables_dir, ["carrier", "zone", "is_defect", *carry])
+    return experiments.ab_split(stored(cur, run_folder(spark, "ab_split")), carry=carry)
+
+
 def ab_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Control and treatment arms, half of every segment."""
-    return experiments.ab_split(current(spark, tables_dir, ["carrier", "zone", "is_defect"]))
+    return _split(spark, tables_dir)
 
 
 def ab_readout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and defect percentage per segment and arm."""
-    return experiments.ab_readout(experiments.ab_split(current(spark, tables_dir, ["carrier", "zone", "is_defect"])))
+    return experiments.ab_readout(_split(spark, tables_dir))
 
 
 def ab_readout_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and defect percentage per segment, arm and ISO week."""
-    cur = current(spark, tables_dir, ["carrier", "zone", "is_defect", "date"])
-    return experiments.ab_readout_by_week(experiments.ab_split(cur, carry=["date"]))
+    return experiments.ab_readout_by_week(_split(spark, tables_dir, ["date"]))
 
 
 # Risk
