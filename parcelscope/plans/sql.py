@@ -68,7 +68,8 @@ GROUP BY carrier
 
 def query_deliveries_sql_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the midday-defects example over current deliveries of ``tables_dir``."""
-    cur = current(spark, tables_dir)
+    # A view reads every column that it is made with, so it gets those that the query names.
+    cur = current(spark, tables_dir, ["carrier", "hour", "is_defect"])
     return query_deliveries(cur, MIDDAY_DEFECTS_SQL, {"first_hour": 11, "last_hour": 14})
 
 
