@@ -43,37 +43,28 @@ def corpus_counts(documents: DataFrame, text: str, vocabulary: frozenset[bytes])
 
 
 class WindowIndex:
-    """Where each window's rarest word stands in its item, by word."""
+    """The distinct windows of all items by their rarest word, with the items that have them."""
 
     def __init__(self, items: list[tuple[str, list[bytes]]], counts: dict[bytes, int], size: int):
-        self.items, self.size = items, size
-        self.anchors: dict[bytes, set[tuple[int, int]]] = {}
-        for number, (_, words) in enumerate(items):
+        windows: dict[tuple[bytes, ...], set[str]] = {}
+        for item_id, words in items:
             for start in range(max(1, len(words) - size + 1)):
-                window = range(start, min(start + size, len(words)))
-                place = min(window, key=lambda i: (counts.get(words[i], 0), words[i], i))
-                self.anchors.setdefault(words[place], set()).add((number, place))
+                windows.setdefault(tuple(words[start : start + size]), set()).add(item_id)
+        self.anchors: dict[bytes, list[tuple[int, list[bytes], set[str]]]] = {}
+        for window, owners in windows.items():
+            place = min(range(len(window)), key=lambda i: (counts.get(window[i], 0), window[i], i))
+            self.anchors.setdefault(window[place], []).append((place, list(window), owners))
 
     def mark(self, words: list[bytes], marks: bytearray, found: set[str]) -> None:
-        """Mark the words inside occurring windows and add the items these belong to.
-
-        From an anchor the match is extended within the reach of one window; if it is as
-        long as a window, every window inside it occurs.
-        """
+        """Mark the words inside occurring windows and add the items these belong to."""
         if self.anchors.keys().isdisjoint(words):
             return
-        reach = self.size - 1
         for at, word in enumerate(words):
-            for number, place in self.anchors.get(word, ()):
-                item_id, item = self.items[number]
-                start, end = 0, 1
-                while start < min(reach, at, place) and words[at - start - 1] == item[place - start - 1]:
-                    start += 1
-                while end <= min(reach, len(words) - at - 1, len(item) - place - 1) and words[at + end] == item[place + end]:
-                    end += 1
-                if start + end >= min(self.size, len(item)):
-                    marks[at - start : at + end] = b"\x01" * (start + end)
-                    found.add(item_id)
+            for place, window, owners in self.anchors.get(word, ()):
+                start, end = at - place, at - place + len(window)
+                if start >= 0 and words[start:end] == window:
+                    marks[start:end] = b"\x01" * len(window)
+                    found |= owners
 
 
 def benchmark_blocks(benchmark: DataFrame, item_id: str, text: str, most: int) -> Iterator[list[tuple[str, list[bytes]]]]:

@@ -211,16 +211,17 @@ class SecretScanner:
         for row, to in zip(rows, table):
             row.extend(rows[t] for t in to)
         self.start, self.hits = rows[0], {id(row) for row, found in zip(rows, labels) if found}
-        # Inside a run that a rule without a head has taken, only the others can start.
-        self.headless = [i for i, rule in enumerate(self.rules) if not rule.head]
-        self.anywhere = self._anchored(range(len(self.rules)))
-        self.within = self._anchored(i for i, rule in enumerate(self.rules) if rule.head)
-
-    def _anchored(self, chosen: Iterable[int]) -> tuple[list[list[int]], list[frozenset], int]:
-        """Transitions, labels and dead state for matches that start at the first byte."""
+        # Automata for matches at one place, by the rules that cannot start there.
+        self.anchored: dict[frozenset, tuple[list[list[int]], list[frozenset], int]] = {}
+
+    def _anchored(self, busy: frozenset) -> tuple[list[list[int]], list[frozenset], int]:
+        """Transitions, labels and dead state for matches of all but the ``busy`` rules that
+        start at the first byte."""
+        if busy in self.anchored:
+            return self.anchored[busy]
         exact = Nfa()
         anchor = exact.state()
-        for i in chosen:
+        for i in set(range(len(self.rules))) - busy:
             head, _ = exact.expression(self.rules[i].head, 0, anchor, self.rules[i].any_case)
             exact.labels[head] = (i, "head")
             body = byte_class(self.rules[i].body)
@@ -228,7 +229,9 @@ class SecretScanner:
             exact.moves[end].append((body, end))
             exact.labels[end] = (i, "body")
         table, labels = minimise(*determinise(exact, anchor, latch=False))
-        return table, labels, next(i for i, row in enumerate(table) if set(row) == {i} and not labels[i])
+        dead = next(i for i, row in enumerate(table) if set(row) == {i} and not labels[i])
+        self.anchored[busy] = table, labels, dead
+        return self.anchored[busy]
 
     def __reduce__(self):
         return SecretScanner, (self.rules,)
@@ -252,11 +255,17 @@ class SecretScanner:
         return found
 
     def _spans(self, line: bytes) -> list[tuple[Rule, int, int]]:
-        """Leftmost matches of each rule that do not overlap, in byte positions."""
+        """Leftmost matches of each rule that do not overlap, in byte positions.
+
+        While a match goes on its rule is not tried again, so a line of heads that follow
+        each other is read about once."""
         free = [0] * len(self.rules)
-        spans = []
+        spans, change = [], 0
         for at in range(len(line)):
-            table, labels, dead = self.within if any(at < free[i] for i in self.headless) else self.anywhere
+            if at >= change:
+                busy = frozenset(i for i, end in enumerate(free) if end > at)
+                change = min((free[i] for i in busy), default=len(line))
+                table, labels, dead = self._anchored(busy)
             state, head, body = 0, {}, {}
             for rule, _ in labels[0]:
                 head[rule] = at
@@ -268,7 +277,7 @@ class SecretScanner:
                     (head if part == "head" else body)[rule] = end + 1
             for rule in sorted(body):
                 if at >= free[rule]:
-                    free[rule] = body[rule]
+                    free[rule], change = body[rule], at + 1
                     if body[rule] - head[rule] >= self.rules[rule].least:
                         spans.append((self.rules[rule], at, body[rule]))
         return spans

@@ -60,15 +60,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", keep=None,
     )
     known = known.select(digest(F.col("rule_host"), F.col("rule_path")).alias("rule_digest"), rank.alias("rank"))
     known = known.groupBy("rule_digest").agg(F.max("rank").alias("rank")).withColumn("short", F.substring("rule_digest", 1, PREFIX))
-    # One row: the lengths of rule paths, at most as many as a path has characters.
-    lengths = rules.agg(F.collect_set(F.length("path")).alias("lengths"))
+    # One row: the lengths of rule paths and the numbers of labels in rule hosts.
+    sizes = rules.agg(F.collect_set(F.length("path")).alias("lengths"), F.collect_set(F.size(F.split("host", "[.]"))).alias("depths"))
 
     labels = F.split("host", "[.]")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    suffixes = F.transform(F.filter("depths", lambda n: n <= F.size(labels)), lambda n: F.array_join(F.slice(labels, -n, n), "."))
     prefixes = F.transform(F.filter("lengths", lambda n: n <= F.length("path")), lambda n: F.substring("path", F.lit(1), n))
     spread = (
-        rows.join(F.broadcast(lengths))
-        .select("*", F.explode(suffixes).alias("suffix"), prefixes.alias("prefixes"))
+        rows.join(F.broadcast(sizes))
+        .select("*", F.explode_outer(suffixes).alias("suffix"), prefixes.alias("prefixes"))
         .select("row", "page", "host", "path", "suffix", F.explode_outer("prefixes").alias("prefix"))
         .withColumn("url_digest", digest(F.col("suffix"), F.col("prefix")))
         .withColumn("short", F.substring("url_digest", 1, PREFIX))
