@@ -7,7 +7,7 @@ it back for the next, so a lost executor costs a re-read and not the stages befo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.llm import decontaminate, language_id, near_duplicates, packing, secret_scan
@@ -15,12 +15,24 @@ from parcelscope.llm.common import stored
 from parcelscope.llm.jobs import table, tokenizer_file
 
 
+def set_aside(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with its columns renamed, the text apart, so that no operator takes one for
+    its own, and what gives them their names back."""
+    names = {c: c if c == "text" else f"own_{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), [F.col(own).alias(c) for c, own in names.items()]
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told; ``lang`` becomes the one found."""
+    """Drop documents whose language cannot be told; ``lang`` becomes the one found.
+
+    With fewer than two labelled languages there is nothing to tell apart, and all
+    documents stay as they are."""
     dictionaries = language_id.learn_dictionaries(docs)
-    found = language_id.identify_languages(docs, dictionaries)
-    kept = found.where(~F.col("rejected")).withColumn("lang", F.col("lang_pred"))
-    return kept.select(*docs.columns)
+    if len(dictionaries) < 2:
+        return docs
+    plain, own = set_aside(docs)
+    found = language_id.identify_languages(plain, dictionaries)
+    return found.where(~F.col("rejected")).select(*(F.col("lang_pred").alias(c) if c == "lang" else o for c, o in zip(docs.columns, own)))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,13 +48,15 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
-    found = decontaminate.find_benchmark_overlap(spark, docs, table(spark, tables_dir, "benchmark"))
-    return found.where(F.col("n_hit") == 0).select(*docs.columns)
+    plain, own = set_aside(docs)
+    found = decontaminate.find_benchmark_overlap(spark, plain, table(spark, tables_dir, "benchmark"))
+    return found.where(F.col("n_hit") == 0).select(*own)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace every credential in the texts by its kind; ``n_chars`` follows the text."""
-    cleaned = secret_scan.redact_secrets(docs)
+    plain, own = set_aside(docs)
+    cleaned = secret_scan.redact_secrets(plain).select(*own)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
