@@ -167,7 +167,8 @@ def stream_windows(
     ``final`` flag, and ``out/final_windows`` and ``out/final_alerts`` hold what
     became final in that batch: the days whose allowance passed, and corrected rows
     of final days that a report still in time, but received out of order, has
-    changed (a segment that lost all its deliveries has a row of zeros).  The watermark is the latest ``updated_at`` received so far, late
+    changed (a segment that lost all its deliveries has a row of zeros, and so has an alert
+    that no longer holds).  The watermark is the latest ``updated_at`` received so far, late
     reports included; ``out/watermark`` keeps it per micro-batch."""
     accepted = is_accepted(lateness_days)
 
@@ -211,14 +212,10 @@ def stream_windows(
             if version == 0:
                 return rows
             emitted = read_snapshot(spark, f"{out}/{name}", version - 1, schema).where("final").drop("final")
-            changed = rows.subtract(emitted)
-            if name == "alerts":
-                return changed
             same = [F.col(f"now.{k}").eqNullSafe(F.col(f"before.{k}")) for k in ("date", "carrier", "zone")]
-            emptied = emitted.alias("before").where("deliveries > 0").join(rows.alias("now"), same, "left_anti")
-            zeros = {"deliveries": F.lit(0).cast("long"), "defects": F.lit(0).cast("long"),
-                     "defect_rate": F.lit(None).cast("double"), "redeliver_cost": F.lit(0.0)}
-            return changed.unionByName(emptied.withColumns(zeros))
+            gone = emitted.alias("before").where("deliveries > 0").join(rows.alias("now"), same, "left_anti")
+            none = {f.name: F.lit(None if f.name in ("defect_rate", "pooled") else 0).cast(f.dataType) for f in gone.schema.fields[3:]}
+            return rows.subtract(emitted).unionByName(gone.withColumns(none))
         return build
 
     sink = SnapshotSink(

@@ -117,6 +117,21 @@ def test_last_emitted_row_of_a_final_day_is_current(spark, scratch_dir):
     assert final[(dt.date(2025, 11, 3), "carrier b")][0] == 2
 
 
+def test_final_alert_is_withdrawn(spark, scratch_dir):
+    feed, out = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "sink")
+    # Made-up reports: carrier B has only defects until, after the day is closed, reports that
+    # were recorded in time clear them.
+    def busy(defect, minute):
+        return [_row(i, 3, carrier="Carrier B", defect=defect, minute=minute) for i in range(20)]
+
+    files = [[*busy(1, 0), *[_row(i, 3, defect=int(i < 30)) for i in range(20, 60)]], [_row(99, 9, date=dt.date(2025, 11, 8))], busy(0, 1)]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.parquet(os.path.join(feed, f"part-{i}"))
+        jobs.stream_windows(spark, feed + "/*", out)
+    emitted = [(r["v"], r["carrier"], r["deliveries"], r["defects"], r["pooled"] is None) for r in spark.read.parquet(f"{out}/final_alerts").collect()]
+    assert sorted(emitted) == [(1, "carrier b", 20, 20, False), (2, "carrier b", 0, 0, True)]
+
+
 @pytest.mark.parametrize("job", [
     jobs.stream_ingest_deliveries, jobs.stream_network_kpis, jobs.stream_daily_segment_windows,
     jobs.stream_segment_alerts, jobs.stream_arrivals_by_hour,
