@@ -83,6 +83,25 @@ def experiment_plan(
     )
 
 
+def experiment_duration(current: DataFrame, retained: float = 0.60, certainty: float = 7.84) -> DataFrame:
+    """How many weeks each segment's A/B test must run to prove that reallocation keeps only
+    ``retained`` of its defect rate.
+
+    ``certainty`` is the squared sum of the normal quantiles for the significance and power
+    asked for: 1.96 and 0.84 for 5% two-sided and 80%.  Segments without defects have
+    nothing to prove, so what they need is null."""
+    segments = current.where("date IS NOT NULL AND carrier IS NOT NULL AND zone IS NOT NULL").groupBy("carrier", "zone").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.avg("is_defect").alias("p"), F.min("date").alias("first"), F.max("date").alias("last")
+    )
+    everything = Window.partitionBy()
+    days = F.datediff(F.max("last").over(everything), F.min("first").over(everything)) + 1
+    p, q = F.col("p"), F.col("p") * F.lit(retained)
+    needed = F.when(p > 0, F.lit(certainty) * (p * (1 - p) + q * (1 - q)) / ((p - q) * (p - q)))
+    rated = segments.withColumn("weekly_deliveries", F.col("deliveries") * 7 / days).withColumn("needed_per_arm", needed)
+    weeks = 2 * F.col("needed_per_arm") / F.col("weekly_deliveries")
+    return rated.select("carrier", "zone", "deliveries", "weekly_deliveries", "needed_per_arm", weeks.alias("weeks_needed"))
+
+
 def top_reallocations(seg: DataFrame, k: int = 5, reduction: float = 0.38) -> DataFrame:
     """The ``k`` worst segments by unrounded rate with the projected reduction in
     points and redelivery saving; the rate is rounded only after projecting."""
@@ -282,3 +301,14 @@ SELECT w.carrier, w.zone, w.deliveries, w.rate, a.alt_carrier, a.alt_rate,
        w.deliveries * (w.rate - a.alt_rate) / 100 AS defects_avoided
 FROM worst w LEFT JOIN alt a ON a.carrier = w.carrier AND a.zone = w.zone AND a.pos = 1
 """
+
+EXPERIMENT_DURATION_SQL = f"""
+WITH cur AS (SELECT * FROM ({KEYED_CURRENT_SQL}) AS c WHERE date IS NOT NULL AND carrier IS NOT NULL AND zone IS NOT NULL),
+s AS (SELECT carrier, zone, count(*) AS deliveries, sum(is_defect) / count(*) AS p FROM cur GROUP BY carrier, zone),
+d AS (SELECT max(date) - min(date) + 1 AS days FROM cur),
+n AS (
+  SELECT *, deliveries * 7 / days AS weekly_deliveries,
+         CASE WHEN p > 0 THEN 7.84 * (p * (1 - p) + p * 0.6 * (1 - p * 0.6)) / pow(p - p * 0.6, 2) END AS needed_per_arm
+  FROM s, d)
+SELECT carrier, zone, deliveries, weekly_deliveries, needed_per_arm, 2 * needed_per_arm / weekly_deliveries AS weeks_needed FROM n
+"""

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.operators import (
     approx,
+    clusters,
     cost,
     experiments,
     filters,
+    hindsight,
     network,
     quality,
     reallocation,
@@ -258,6 +260,29 @@ def experiment_plan(spark: SparkSession, tables_dir: str, carrier: str = "Carrie
     return experiments.experiment_plan(current(spark, tables_dir, cols), carrier, zone)
 
 
+def experiment_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weeks that each segment's A/B test must run to prove the expected effect."""
+    return experiments.experiment_duration(current(spark, tables_dir, ["date", "carrier", "zone", "is_defect"]))
+
+
+def find_defect_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The simplest combinations of attributes at twice the network's defect rate."""
+    return clusters.find_defect_clusters(current(spark, tables_dir, [*clusters.ATTRIBUTES, "is_defect"]))
+
+
+NOWCAST_AS_OF = dt.datetime(2026, 2, 2, tzinfo=dt.timezone.utc)
+
+
+def nowcast_weekly_defects(spark: SparkSession, tables_dir: str, as_of: dt.datetime = NOWCAST_AS_OF) -> DataFrame:
+    """Each week's deliveries and defects as known at ``as_of`` and as they will be."""
+    return hindsight.nowcast_weekly_defects(reports(spark, tables_dir), as_of)
+
+
+def backtest_reallocation_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The defects that each Monday's advice promised to avoid, and what four weeks bore out."""
+    return hindsight.backtest_reallocation_advice(reports(spark, tables_dir))
+
+
 def top_reallocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five worst segments with projected reductions and savings."""
     return experiments.top_reallocations(_segments(spark, tables_dir))
