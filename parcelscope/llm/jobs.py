@@ -53,7 +53,9 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words and tokens of every document, to size a training run."""
-    return token_counts.count_tokens(table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), keep=["doc_id"])
+    documents = table(spark, tables_dir, "documents")
+    pieces = token_counts.estimate_pieces(spark, documents, token_counts.read_pieces(tokenizer_file("piece_bpe_32k.model")))
+    return token_counts.count_tokens(documents, pieces, keep=["doc_id"])
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Packing, secrets, token counts, languages and benchmark overlap against plain versions."""
 
+import math
 import os
 import re
 import zlib
@@ -113,13 +114,26 @@ def best_tokens(pieces, unknown, word):
 
 def test_token_counts_match_plain_segmentation(spark):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    pieces = token_counts.read_pieces(vocabulary)
-    unknown = token_counts.TokenCounter(pieces).unknown
     texts = odd_texts()
-    for r in token_counts.count_tokens(odd_documents(spark), vocabulary).collect():
-        words = (texts[r["doc_id"]] or "").split()
-        known = {w: best_tokens(pieces, unknown, "▁" + w) for w in set(words)}
-        assert (r["n_words"], r["n_tokens"]) == (len(words), sum(known[w] for w in words))
+    guessed = token_counts.read_pieces(vocabulary)
+    for pieces in (guessed, token_counts.estimate_pieces(spark, odd_documents(spark), guessed)):
+        unknown = token_counts.TokenCounter(pieces).unknown
+        for r in token_counts.count_tokens(odd_documents(spark), pieces).collect():
+            words = (texts[r["doc_id"]] or "").split()
+            known = {w: best_tokens(pieces, unknown, "▁" + w) for w in set(words)}
+            assert (r["n_words"], r["n_tokens"]) == (len(words), sum(known[w] for w in words))
+
+
+def test_piece_probabilities_come_from_the_corpus(spark):
+    """``ab`` is first guessed to be rare; the second round sees that it is common."""
+    guessed = {"▁": -1.0, "a": -1.0, "b": -1.0, "ab": -1.9, "c": -1.0, "d": -1.0, "cd": -3.0}
+    documents = spark.createDataFrame([("ab ab\tab",), ("cd é",), (None,), ("ab",)], "text string").repartition(2)
+    assert {bytes(r["word"]).decode(): r["n"] for r in token_counts.count_words(documents).collect()} == {"ab": 4, "cd": 1, "é": 1}
+    found = token_counts.estimate_pieces(spark, documents, guessed, rounds=1)
+    # Six marks, four times ab, and c and d once; half a token more for each of seven pieces.
+    wanted = {"▁": 6.5, "a": 0.5, "b": 0.5, "ab": 4.5, "c": 1.5, "d": 1.5, "cd": 0.5}
+    assert found == pytest.approx({p: math.log(n / 15.5) for p, n in wanted.items()})
+    assert token_counts.estimate_pieces(spark, documents.limit(0), guessed) == guessed
 
 
 def test_languages_on_held_out_documents(spark, sf001):
