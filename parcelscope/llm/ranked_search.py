@@ -2,9 +2,9 @@
 
 Documents are indexed shard by shard.  In a shard, each term's postings are cut into
 blocks of neighbouring documents that store the highest score a document can get there.
-A query reads blocks in order of the sum of those maxima and stops when no unread block
-can reach the worst of its best k (block-max WAND pruning), so results are those of
-scoring every document.  Term and length statistics are global, which makes scores
+A query first reads the blocks with the highest sums of those maxima, and then only those
+that can reach the worst of its best k so far (block-max WAND pruning), so results are those
+of scoring every document.  Term and length statistics are global, which makes scores
 comparable across shards and the merge of their best k exact.
 """
 
@@ -20,14 +20,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelscope.llm.common import column, map_texts, stored
+from parcelscope.llm.common import column, map_texts, small_batches, stored
 from parcelscope.llm.decontaminate import words_of
 
 K1, B = 1.2, 0.75
 UNIT = 1 << 20  # scores are whole numbers of 1 / UNIT, so sums do not depend on their order
 BLOCK_BITS = 6
-SHARD_ROWS = 50_000
-BLOCK_TERMS = 1_000_000  # terms of all queries that are put at once
+FIRST_BLOCKS = 4
+SHARD_POSTINGS = 2_000_000  # bounds what a task holds, however long the texts are
+BLOCK_TERMS = 4_000_000  # terms of all queries that are put at once
 
 
 def document_terms(documents: DataFrame, id_column: str, text: str) -> DataFrame:
@@ -69,73 +70,66 @@ def query_terms(indexed: DataFrame, chosen: Column, documents: int, average: flo
     return scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).select("query", "term", "weight")
 
 
+def spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges from ``starts`` to ``ends``, one after another."""
+    sizes = ends - starts
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
+
+
 class ShardIndex:
     """Postings of one shard for the terms that queries ask for, with block maxima.
 
-    ``weights`` belong to the sorted ``terms``; documents are numbered by id.
+    ``weights`` belong to the sorted ``terms``; documents are numbered as they come.
     """
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, rows: list[tuple[np.ndarray, ...]], average: float):
-        ids = np.concatenate([r[0] for r in rows])
-        sizes = np.concatenate([r[1] for r in rows])
-        lengths = np.concatenate([r[2] for r in rows])
-        values, counts = np.concatenate([r[3] for r in rows]), np.concatenate([r[4] for r in rows])
-        order = np.argsort(ids, kind="stable")
-        self.ids = ids[order]
-        number = np.empty(len(ids), np.int64)
-        number[order] = np.arange(len(ids))
-        owner = np.repeat(np.arange(len(ids)), sizes)
+        self.ids, sizes, lengths, values, counts = (np.concatenate([r[i] for r in rows]) for i in range(5))
+        norms = K1 * (1 - B + B * lengths / average)
+        # Terms in order are found fast, and each one's documents stay in theirs.
+        order = np.argsort(values, kind="stable")
+        values = values[order]
         place = np.minimum(np.searchsorted(terms, values), len(terms) - 1)
         wanted = terms[place] == values
-        place, owner, counts = place[wanted], owner[wanted], counts[wanted]
-        norm = K1 * (1 - B + B * lengths[owner] / average)
-        scores = np.rint(weights[place] * counts * (K1 + 1) / (counts + norm) * UNIT).astype(np.int64)
-        by_term = np.lexsort((number[owner], place))
-        place, self.documents, self.scores = place[by_term], number[owner][by_term], scores[by_term]
+        place, order = place[wanted], order[wanted]
+        self.documents = np.repeat(np.arange(len(self.ids)), sizes)[order]
+        counts = counts[order]
+        # Whole numbers that a double holds exactly.
+        self.scores = np.rint(weights[place] * counts * (K1 + 1) / (counts + norms[self.documents]) * UNIT)
         blocks = self.documents >> BLOCK_BITS
         first = np.ones(len(place), bool)
         first[1:] = (np.diff(place) != 0) | (np.diff(blocks) != 0)
         self.starts = np.flatnonzero(first)
         self.ends = np.append(self.starts[1:], len(place))
         self.blocks = blocks[self.starts]
-        self.maxima = np.maximum.reduceat(self.scores, self.starts) if len(place) else np.zeros(0, np.int64)
+        self.maxima = np.maximum.reduceat(self.scores, self.starts) if len(place) else np.zeros(0)
         self.bounds = np.searchsorted(place[self.starts], np.arange(len(terms) + 1))
 
     def best(self, places: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best ``k`` documents, smaller ids first among equals."""
-        entries = np.concatenate([np.arange(self.bounds[p], self.bounds[p + 1]) for p in places])
-        none = np.zeros(0, np.int64)
-        if not len(entries):
-            return none, none
-        blocks, member = np.unique(self.blocks[entries], return_inverse=True)
-        limits = np.bincount(member, self.maxima[entries]).astype(np.int64)
-        order = np.argsort(-limits, kind="stable")
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        by_rank = np.argsort(rank[member], kind="stable")
-        entries, ranks = entries[by_rank], rank[member][by_rank]
-        documents, scores, at, step = none, none, 0, 8
-        while at < len(order):
-            if len(documents) == k:
-                # A block at the limit can still win by a smaller id.
-                limit = limits[order[at]]
-                if limit < scores[-1] or (limit == scores[-1] and blocks[order[at:]].min() << BLOCK_BITS > documents[-1]):
-                    break
-            a, b = np.searchsorted(ranks, [at, at + step])
-            sizes = self.ends[entries[a:b]] - self.starts[entries[a:b]]
-            postings = np.repeat(self.starts[entries[a:b]] - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(sizes.sum())
-            # Each document of these blocks has a slot, so that adding up needs no sorting.
-            slots = np.repeat((ranks[a:b] - at) << BLOCK_BITS, sizes) + (self.documents[postings] & ((1 << BLOCK_BITS) - 1))
-            seen = np.zeros(step << BLOCK_BITS, bool)
-            seen[slots] = True
-            found = np.flatnonzero(seen)
-            totals = np.bincount(slots, self.scores[postings])[found].astype(np.int64)
-            found = (blocks[order[at + (found >> BLOCK_BITS)]] << BLOCK_BITS) + (found & ((1 << BLOCK_BITS) - 1))
-            documents, scores = np.concatenate((documents, found)), np.concatenate((scores, totals))
-            top = np.lexsort((documents, -scores))[:k]
+        entries = spread(self.bounds[places], self.bounds[places + 1])
+        blocks = self.blocks[entries]
+        limits = np.bincount(blocks, self.maxima[entries])
+        documents, scores, least = np.zeros(0, np.int64), np.zeros(0), 1.0
+        unread = limits > 0
+        # The blocks that promise most set what the others must reach.
+        promising = np.zeros(len(limits), bool)
+        promising[np.argsort(-limits)[:FIRST_BLOCKS]] = True
+        for chosen in (promising, ~promising):
+            # A block that only equals the worst of the best can still win by a smaller id.
+            read = entries[(chosen & unread & (limits >= least))[blocks]]
+            if not len(read):
+                continue
+            postings = spread(self.starts[read], self.ends[read])
+            totals = np.bincount(self.documents[postings], self.scores[postings])
+            found = np.flatnonzero(totals >= least)
+            if len(found) > k:
+                found = found[totals[found] >= np.partition(totals[found], -k)[-k]]
+            documents, scores = np.concatenate((documents, found)), np.concatenate((scores, totals[found]))
+            top = np.lexsort((self.ids[documents], -scores))[:k]
             documents, scores = documents[top], scores[top]
-            at, step = at + step, 2 * step
-        return self.ids[documents], scores
+            least = scores[-1] if len(scores) == k else least
+        return self.ids[documents], scores.astype(np.int64)
 
 
 def search_similar(
@@ -188,15 +182,15 @@ def search_similar(
                 return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "match_id", "points"])
 
             shard, size = [], 0
-            for batch in batches:
+            for batch in small_batches(batches):
                 if not len(batch) or not queries:
                     continue
                 terms, counts = batch.column(1), batch.column(2)
                 sizes = np.diff(terms.offsets.to_numpy())
                 values = [x.flatten().to_numpy() for x in (terms, counts)]
                 shard.append((batch.column(0).to_numpy(), sizes, batch.column(3).to_numpy(), *(v.copy() for v in values)))
-                size += len(batch)
-                if size >= SHARD_ROWS:
+                size += len(values[0])
+                if size >= SHARD_POSTINGS:
                     yield answers(shard)
                     shard, size = [], 0
             if shard:
