@@ -51,9 +51,10 @@ class TokenCounter:
 
     def __init__(self, pieces: dict[str, float], most: int = HELD_WORDS):
         self.pieces, self.most = pieces, most
-        self.longest = max(map(len, pieces), default=0)
         self.unknown = min(pieces.values(), default=0.0) - 10.0
         self.counts: dict[str, int] = {}
+        # The scores of pieces, and None for other ends of pieces: beyond these no piece fits.
+        self.ends: dict[str, float | None] = {piece[i:]: None for piece in pieces for i in range(1, len(piece))} | pieces
 
     def segment(self, words: Iterable[str]) -> Iterator[tuple[str, int, list[int]]]:
         """Each word in sorted order, its number of tokens, and for each end of a prefix of
@@ -61,7 +62,7 @@ class TokenCounter:
 
         A character outside the vocabulary takes one token per UTF-8 byte.
         """
-        scores, tokens, starts, before = [0.0], [0], [0], ""
+        ends, scores, tokens, starts, before = self.ends, [0.0], [0], [0], ""
         for word in sorted(words):
             text = MARK + word
             shared = len(os.path.commonprefix((before, text)))
@@ -69,9 +70,14 @@ class TokenCounter:
             for end in range(shared + 1, len(text) + 1):
                 size = len(text[end - 1].encode("utf-8", "replace"))
                 best, count, begin = scores[end - 1] + size * self.unknown, tokens[end - 1] + size, end - 1
-                for start in range(max(0, end - self.longest), end):
-                    score = self.pieces.get(text[start:end])
-                    if score is not None and scores[start] + score > best:
+                for start in range(end - 1, -1, -1):
+                    score = ends.get(text[start:end], 1.0)
+                    if score is None:
+                        continue
+                    if score > 0:
+                        break
+                    # Among equals the longest piece wins.
+                    if scores[start] + score >= best:
                         best, count, begin = scores[start] + score, tokens[start] + 1, start
                 scores.append(best)
                 tokens.append(count)
