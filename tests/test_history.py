@@ -41,6 +41,18 @@ def test_history_takes_late_and_repeated_batches(spark, scratch_dir):
     assert sorted(map(str, again.collect())) == sorted(map(str, history.collect()))
 
 
+def test_a_batch_writes_only_its_own_versions(spark, scratch_dir):
+    """The second day's reports are about deliveries of the first; one more comes late."""
+    first, second = [report(i) for i in range(20)], [report(i, 24, defect=1) for i in range(5)]
+    late = [report(3, 25), second[0]]
+    root, paths = f"{scratch_dir}/versions", written(spark, scratch_dir, first, second, late)
+    incremental.extend_history(spark, [*paths[:2], paths[0]], root)
+    assert sorted(os.listdir(f"{root}/_latest")) == ["v=00000000", "v=00000001"]
+    assert incremental.extend_history(spark, paths[2:], root).count() == 26
+    stored = [spark.read.parquet(f"{root}/table/v={v:08d}").count() for v in range(3)]
+    assert stored == [20, 5, 6]
+
+
 def test_past_figures_come_back(spark, scratch_dir):
     rng = random.Random(3)
     rows = {(d, h): report(d, h, rng.choice(["Carrier A", "carrier a", "Carrier B"]), rng.randint(0, 1)) for d in range(60) for h in rng.sample(range(50), 4)}
