@@ -177,7 +177,7 @@ def ab_split(
     fraction: float = 0.5,
     seed: int = 1,
     keys=("carrier", "zone"),
-    bucket_bits: int = 16,
+    bucket_bits: int = 10,
     carry=(),
 ) -> DataFrame:
     """Assign every current delivery to arm 'control' or 'treatment'.

@@ -41,6 +41,12 @@ def dashboard_refresh(
         carrier_rates(spark, tables_dir), zone_multipliers(spark, tables_dir),
     )
     results = {
+        # Experiment planner.  The split takes several jobs, one after the other, so it starts
+        # first and runs beside the other result sets.
+        "ab_readout": lambda: experiments.ab_readout(experiments.ab_split(selected)),
+        "experiment_plan": experiments.experiment_plan(selected, *experiment),
+        "top_reallocations": experiments.top_reallocations(seg),
+        "reallocation_summary": experiments.reallocation_summary(seg),
         # Overview
         "network_kpis": network.network_kpis(selected),
         "otd_by_carrier": network.otd_by_carrier(selected),
@@ -61,14 +67,11 @@ def dashboard_refresh(
         "cost_summary": cost.cost_summary(selected),
         "executive_brief_facts": network.executive_brief_facts(selected),
         "risk_calibration": risk.risk_calibration(scored),
-        # Experiment planner
-        "experiment_plan": experiments.experiment_plan(selected, *experiment),
-        "ab_readout": experiments.ab_readout(experiments.ab_split(selected)),
-        "top_reallocations": experiments.top_reallocations(seg),
-        "reallocation_summary": experiments.reallocation_summary(seg),
     }
+
     def write(item):
         name, df = item
+        df = df() if callable(df) else df
         path = f"{out}/{name}"
         df.write.mode("overwrite").parquet(path)
         return name, path, spark.read.parquet(path).count()

@@ -1,7 +1,9 @@
 """The dashboard refresh end to end on a small tables folder built by the test."""
 
 import os
+import time
 
+from parcelscope.operators import experiments
 from parcelscope.plans.dashboard import dashboard_refresh
 from tests.fixture import lookups, nine_row_reports
 
@@ -22,3 +24,22 @@ def test_dashboard_writes_every_result_set(spark, scratch_dir):
     assert [(r.carrier, r.zone) for r in screen] == [("carrier d", "zone 2")]
     kpis = spark.read.parquet(os.path.join(out, "network_kpis")).first()
     assert kpis.total_deliveries == 8
+
+
+def test_the_split_holds_up_no_other_result_set(spark, scratch_dir, monkeypatch):
+    tables, out = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "dashboard")
+    nine_row_reports(spark).write.parquet(os.path.join(tables, "deliveries.parquet"))
+    for name, lookup in zip(("carrier_rates", "zone_multipliers"), lookups(spark)):
+        lookup.write.parquet(os.path.join(tables, f"{name}.parquet"))
+    split, waited = experiments.ab_split, []
+
+    def late_split(current):
+        written, end = os.path.join(out, "network_kpis", "_SUCCESS"), time.time() + 60
+        while not os.path.exists(written) and time.time() < end:
+            time.sleep(0.1)
+        waited.append(os.path.exists(written))
+        return split(current)
+
+    monkeypatch.setattr(experiments, "ab_split", late_split)
+    assert dashboard_refresh(spark, tables, out=out).count() == 21
+    assert waited == [True]
