@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -203,3 +204,31 @@ def test_search_asks_with_every_term(spark):
     for query in (0, 7):
         wanted = sorted(((-score(bags[query][1], bag), i) for i, bag in bags if any(w in bag for w in bags[query][1])))[:5]
         assert [(i, -s) for s, i in wanted] == found[query]
+
+
+def test_search_keeps_only_the_best_of_all_shards():
+    """Made-up documents in two vocabularies, in shards of 300, against scoring every document."""
+    rng = np.random.default_rng(5)
+    bags = [np.unique(rng.zipf(1.3, 40) % 3000 + 3000 * (i % 2)) for i in range(1500)]
+    found = np.bincount(np.concatenate(bags), minlength=6000)
+    weights = np.log1p((len(bags) - found + 0.5) / (found + 0.5))
+    asked = range(0, len(bags), 3)
+    query, term = np.repeat(asked, [len(bags[i]) for i in asked]), np.concatenate([bags[i] for i in asked])
+    queries = ranked_search.Queries(query, term, weights[term])
+    best = ranked_search.Best(len(asked), 10)
+    for at in range(0, len(bags), 300):
+        rows = []
+        for i in range(at, at + 300):
+            size = np.array([len(bags[i])])
+            rows.append((np.array([i]), *ranked_search.asked_postings(queries, size, size, bags[i], np.ones(size[0], int), 30.0)))
+        ranked_search.ShardIndex(queries, rows).search(queries, best)
+        assert np.bincount(best.query).max() <= 10
+    norms = [1.2 * (0.25 + 0.75 * len(bag) / 30.0) for bag in bags]
+    scores = np.zeros((len(bags), 6000))
+    for i, bag in enumerate(bags):
+        scores[i, bag] = np.rint(weights[bag] * 2.2 / (1 + norms[i]) * ranked_search.UNIT)
+    for number, i in enumerate(asked):
+        totals = scores[:, bags[i]].sum(axis=1)
+        wanted = [j for j in np.lexsort((np.arange(len(bags)), -totals))[:10] if totals[j] > 0]
+        own = best.query == number
+        assert best.ids[own].tolist() == wanted and best.scores[own].tolist() == totals[wanted].tolist()
