@@ -46,5 +46,18 @@ def test_crowded_anchors_are_cut_again(spark, monkeypatch):
     check(spark, texts, 100)
 
 
+def test_strings_are_dealt_by_anchor_after_a_join_on_it(spark):
+    """Without a repartition of its own, a join that turns into a broadcast scatters an anchor's strings."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        strings = spark.range(9).selectExpr("id as anchor", "binary('a') as content", "1L as copies", "binary('a') as text")
+        joined = strings.join(spark.range(3).toDF("anchor"), "anchor", "left_anti")
+        plan = repeated_passages.sorted_strings(joined, 100)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "REPARTITION_BY_COL" in plan
+
+
 def test_no_documents(spark):
     assert repeated_passages.remove_repeated(spark, empty_documents(spark)).count() == 0
